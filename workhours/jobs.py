@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workhours.plans import models
+from workhours.operators.scoring import Policy
+from workhours.plans import diagnostics, history, models, reports
 from workhours.sinks.warehouse import materialize_table
 from workhours.sources import tables
 
@@ -84,3 +85,236 @@ def compliance(spark: SparkSession, root: str) -> DataFrame:
 def compliance_exact_hours(spark: SparkSession, root: str) -> DataFrame:
     """The mart with hours kept to two decimals, so 37.5-hour leave weeks count."""
     return _mart(spark, root, hours_scale=2)
+
+
+# --- shared inputs of the reports ---------------------------------------------------------------
+
+
+def _latest(spark: SparkSession, root: str) -> DataFrame:
+    return models.dim_employees_latest(_entries(spark, root))
+
+
+def _candidates(spark: SparkSession, root: str, lineage: bool = False) -> DataFrame:
+    return models.entry_candidates(_stg(spark, root, with_source=lineage), 0, lineage=lineage)
+
+
+def _lookups(spark: SparkSession, root: str):
+    return tables.project_codes(spark, root), tables.task_codes(spark, root)
+
+
+# --- compliance KPIs and reports ----------------------------------------------------------------
+
+
+def kpi_team_compliance(spark: SparkSession, root: str) -> DataFrame:
+    return reports.kpi_team_compliance(_mart(spark, root), _latest(spark, root))
+
+
+def kpi_cost_center_compliance(spark: SparkSession, root: str) -> DataFrame:
+    return reports.kpi_cost_center_compliance(_mart(spark, root), _latest(spark, root))
+
+
+def kpi_employee_compliance(spark: SparkSession, root: str) -> DataFrame:
+    return reports.kpi_employee_compliance(_mart(spark, root))
+
+
+def kpi_capex_opex_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.kpi_capex_opex_trend(_mart(spark, root))
+
+
+def kpi_submission_status(spark: SparkSession, root: str) -> DataFrame:
+    return reports.kpi_submission_status(_fact(spark, root))
+
+
+def kpi_admin_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return reports.kpi_admin_distribution(_mart(spark, root))
+
+
+def kpi_score_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return reports.kpi_score_breakdown(_mart(spark, root))
+
+
+def team_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return reports.team_rollup(_mart(spark, root), _latest(spark, root))
+
+
+def rolling_team_compliance(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rolling_team_compliance(_mart(spark, root), _latest(spark, root))
+
+
+def rule_failure_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rule_failure_counts(_mart(spark, root))
+
+
+def top_overtime_employees(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_overtime_employees(_mart(spark, root))
+
+
+def compliance_with_team(spark: SparkSession, root: str) -> DataFrame:
+    return reports.compliance_with_team(_mart(spark, root), _latest(spark, root))
+
+
+# Thresholds of the alternative policy the what-if report scores against.
+WHAT_IF_POLICY = Policy(min_hours=36, max_hours=42, capex_min=0.05, capex_max=0.50, opex_min=0.50, opex_max=0.95, admin_max=20)
+
+
+def compliance_custom_policy(spark: SparkSession, root: str) -> DataFrame:
+    return reports.compliance_custom_policy(_mart(spark, root), WHAT_IF_POLICY)
+
+
+def employee_rank_in_cost_center(spark: SparkSession, root: str) -> DataFrame:
+    return reports.employee_rank_in_cost_center(reports.kpi_employee_compliance(_mart(spark, root)), _latest(spark, root))
+
+
+def audit_sample(spark: SparkSession, root: str) -> DataFrame:
+    return reports.audit_sample(_mart(spark, root), _latest(spark, root))
+
+
+def open_timecards(spark: SparkSession, root: str) -> DataFrame:
+    return reports.open_timecards(_mart(spark, root), _latest(spark, root))
+
+
+def manager_chase_top(spark: SparkSession, root: str) -> DataFrame:
+    return reports.manager_chase_top(reports.open_timecards(_mart(spark, root), _latest(spark, root)))
+
+
+def capex_by_project_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.capex_by_project_month(_fact(spark, root))
+
+
+def capex_hours_by_employee_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.capex_hours_by_employee_month(_fact(spark, root))
+
+
+def cost_center_capex_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.cost_center_capex_summary(_fact(spark, root))
+
+
+def hours_by_project_week(spark: SparkSession, root: str) -> DataFrame:
+    return reports.hours_by_project_week(_fact(spark, root))
+
+
+def approx_distinct_employees_per_project(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_distinct_employees_per_project(_fact(spark, root))
+
+
+def approx_weekly_hours_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_weekly_hours_quantiles(_mart(spark, root), _latest(spark, root))
+
+
+def noncompliance_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return reports.noncompliance_streaks(_mart(spark, root))
+
+
+def absent_weeks(spark: SparkSession, root: str) -> DataFrame:
+    return reports.absent_weeks(_mart(spark, root), _latest(spark, root))
+
+
+def leave_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return reports.leave_calendar(_mart(spark, root))
+
+
+def weekly_hours_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.weekly_hours_outliers(_mart(spark, root))
+
+
+def noncompliance_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return reports.noncompliance_forecast(_mart(spark, root))
+
+
+def dim_employee_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.dim_employee_conflicts(models.dim_employees(_entries(spark, root)))
+
+
+def orphan_codes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.orphan_codes(_fact(spark, root), *_lookups(spark, root))
+
+
+def repeated_lookup_codes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.repeated_lookup_codes(*_lookups(spark, root))
+
+
+def lookup_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.lookup_conflicts(*_lookups(spark, root))
+
+
+# --- findings on the raw exports -------------------------------------------------------------------
+
+
+def unparseable_hours_cells(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.unparseable_hours_cells(_candidates(spark, root, lineage=True))
+
+
+def duplicate_entry_keys(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.duplicate_entry_keys(_candidates(spark, root))
+
+
+def unexpected_category_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.unexpected_category_tokens(_stg(spark, root, with_source=True))
+
+
+def landed_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.landed_row_counts(tables.export_rows(spark, root))
+
+
+def file_name_tags(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.file_name_tags(tables.export_files(spark, root))
+
+
+def header_drift(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.header_drift(tables.export_files(spark, root))
+
+
+def out_of_order_files(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.out_of_order_files(tables.export_files(spark, root))
+
+
+def export_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.export_total_reconciliation(tables.export_rows(spark, root))
+
+
+def duplicate_export_lines(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.duplicate_export_lines(tables.export_rows(spark, root))
+
+
+def submission_status_by_pull(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.submission_status_by_pull(_candidates(spark, root, lineage=True))
+
+
+def submission_lag(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.submission_lag(_candidates(spark, root))
+
+
+def cell_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.cell_revisions(_candidates(spark, root))
+
+
+def employee_history(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.employee_history(_stg(spark, root))
+
+
+def snapshot_diff_counts(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.snapshot_diff_counts(tables.export_rows(spark, root))
+
+
+# --- the mart at earlier times ---------------------------------------------------------------------
+
+# Moment the point-in-time mart is rebuilt for.
+AS_OF = "2026-07-01 00:00:00"
+
+
+def compliance_as_of(spark: SparkSession, root: str) -> DataFrame:
+    rows = history.rows_as_of(tables.export_rows(spark, root), AS_OF)
+    return models.build_mart(rows, *_lookups(spark, root))
+
+
+def compliance_latest_pull(spark: SparkSession, root: str) -> DataFrame:
+    rows = history.rows_of_latest_pull(tables.export_rows(spark, root))
+    return models.build_mart(rows, *_lookups(spark, root))
+
+
+def score_changes_between_pulls(spark: SparkSession, root: str) -> DataFrame:
+    return history.score_changes_between_pulls(tables.export_rows(spark, root), *_lookups(spark, root))
+
+
+def replay_pulls_scores(spark: SparkSession, root: str) -> DataFrame:
+    return history.replay_pulls_scores(tables.export_rows(spark, root), *_lookups(spark, root))

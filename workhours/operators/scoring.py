@@ -33,6 +33,23 @@ def _dec(v) -> Column:
     return F.lit(v).cast("decimal(10,2)")
 
 
+def sum_terms() -> list[tuple[str, Column]]:
+    """Each mart sum and the per-row term it adds up (conditional terms are 0 for other rows)."""
+    h, ph = F.col("hours"), F.col("project_hours")
+    zero = F.lit(0)
+    return [
+        ("total_hours", h),
+        ("total_project_hours", ph),
+        ("admin_hours", F.when(F.col("project_name") == ADMIN_PROJECT_NAME, h).otherwise(zero)),
+        ("capex_hours", F.when(F.col("cpx_opx") == "Capex", ph).otherwise(zero)),
+        ("opex_hours", F.when(F.col("cpx_opx") == "Opex", ph).otherwise(zero)),
+        ("leave_hours", F.when(F.col("task_code") == LEAVE_TASK, h).otherwise(zero)),
+        ("submitted_hours", F.when(F.col("category") == "submitted", h).otherwise(zero)),
+        ("not_submitted_hours", F.when(F.col("category") == "not_submitted", h).otherwise(zero)),
+        ("created_not_submitted_hours", F.when(F.col("category") == "created_not_submitted", h).otherwise(zero)),
+    ]
+
+
 def weekly_sums(fact: DataFrame, keys=("employee_id", "week_date")) -> DataFrame:
     """The nine hour sums of each employee-week in one aggregate.
 
@@ -41,21 +58,7 @@ def weekly_sums(fact: DataFrame, keys=("employee_id", "week_date")) -> DataFrame
     The aggregate is partial on the map side, so a hot employee-week is
     reduced before the shuffle.
     """
-    h, ph = F.col("hours"), F.col("project_hours")
-    zero = F.lit(0)
-    return fact.groupBy(*keys).agg(
-        F.sum(h).alias("total_hours"),
-        F.sum(ph).alias("total_project_hours"),
-        F.sum(F.when(F.col("project_name") == ADMIN_PROJECT_NAME, h).otherwise(zero)).alias("admin_hours"),
-        F.sum(F.when(F.col("cpx_opx") == "Capex", ph).otherwise(zero)).alias("capex_hours"),
-        F.sum(F.when(F.col("cpx_opx") == "Opex", ph).otherwise(zero)).alias("opex_hours"),
-        F.sum(F.when(F.col("task_code") == LEAVE_TASK, h).otherwise(zero)).alias("leave_hours"),
-        F.sum(F.when(F.col("category") == "submitted", h).otherwise(zero)).alias("submitted_hours"),
-        F.sum(F.when(F.col("category") == "not_submitted", h).otherwise(zero)).alias("not_submitted_hours"),
-        F.sum(F.when(F.col("category") == "created_not_submitted", h).otherwise(zero)).alias(
-            "created_not_submitted_hours"
-        ),
-    )
+    return fact.groupBy(*keys).agg(*[F.sum(term).alias(name) for name, term in sum_terms()])
 
 
 def mix_ratio(part: Column, total: Column) -> Column:
@@ -89,8 +92,11 @@ def score(has_non_submitted: Column, time_ok: Column, mix_ok: Column, admin_ok:
     )
 
 
-def apply_rules(weekly: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Ratios, flags and score on top of :func:`weekly_sums`, in the mart's column order."""
+def apply_rules(weekly: DataFrame, policy: Policy = DEFAULT_POLICY, keep=()) -> DataFrame:
+    """Ratios, flags and score on top of :func:`weekly_sums`, in the mart's column order.
+
+    Columns named in ``keep`` are carried after the mart columns.
+    """
     leave = [_dec(v) for v in policy.leave_week_hours]
     with_ratios = weekly.select(
         "*",
@@ -105,4 +111,4 @@ def apply_rules(weekly: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
     scored = flagged.withColumn(
         "is_compliant", score(F.col("has_non_submitted"), F.col("time_ok"), F.col("mix_ok"), F.col("admin_ok"))
     )
-    return scored.select(*COMPLIANCE_COLUMNS)
+    return scored.select(*COMPLIANCE_COLUMNS, *keep)
