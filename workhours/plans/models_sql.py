@@ -18,8 +18,13 @@ def _hours(cell: str, scale: int) -> str:
     )
 
 
-def model_ctes(hours_scale: int = 0, rows: str = "export_rows") -> str:
-    """CTEs stg, cells, cand, clean, fact and mart over the view ``rows``."""
+def model_ctes(hours_scale: int = 0, rows: str = "export_rows", extra: str | None = None) -> str:
+    """CTEs stg, cells, cand, clean, fact and mart over the view ``rows``.
+
+    With ``extra`` (a column of ``rows``), every model is built separately per
+    value of that column: it joins the entry key and the employee-week key.
+    """
+    x = f"{extra}, " if extra else ""
     return f"""
 stg_src AS (
     SELECT *, regexp_replace(regexp_extract(source_file, '([^/]*)$', 1), '\\.csv$', '') AS _stem
@@ -32,7 +37,7 @@ stg AS (
         project_number, task_number, org_level_4_name, grand_total,
         CASE WHEN regexp_full_match(regexp_extract(_stem, '([^_]*)$', 1), '[0-9]+')
              THEN TRY_CAST(regexp_extract(_stem, '([^_]*)$', 1) AS BIGINT) END AS year,
-        source_file,
+        source_file, {x}
         COLUMNS('^wk_')
     FROM stg_src
 ),
@@ -56,18 +61,18 @@ cand AS (
         CAST(try_strptime(split_part(week_label, '_', 2) || '-' || split_part(week_label, '_', 3) || '-'
              || CAST(year AS VARCHAR), '%d-%b-%Y') AS DATE) AS week_date,
         {_hours('hours', hours_scale)} AS hours,
-        week_label, hours AS cell, project_number, task_number, source_file
+        week_label, hours AS cell, project_number, task_number, {x} source_file
     FROM cells
     WHERE org_level_4_name <> 'Grand Total'
       AND hours IS NOT NULL
       AND NOT (coalesce(category = 'full', false) AND project_number IS NULL)
 ),
 clean AS (
-    SELECT cost_center, manager_name, employee_id, employee_name, category, ingested_at,
+    SELECT {x} cost_center, manager_name, employee_id, employee_name, category, ingested_at,
         project_code, task_code, week_date, hours
     FROM cand
     QUALIFY row_number() OVER (
-        PARTITION BY employee_id, week_date, project_code, task_code
+        PARTITION BY {x} employee_id, week_date, project_code, task_code
         ORDER BY ingested_at DESC NULLS LAST,
             CASE category WHEN 'submitted' THEN 0 WHEN 'created_not_submitted' THEN 1
                  WHEN 'not_submitted' THEN 2 ELSE 3 END,
@@ -75,7 +80,7 @@ clean AS (
             employee_name ASC NULLS LAST) = 1
 ),
 fact AS (
-    SELECT c.cost_center, c.employee_id, c.category, c.project_code, p.project_name, c.task_code,
+    SELECT {"c." + x if extra else ""} c.cost_center, c.employee_id, c.category, c.project_code, p.project_name, c.task_code,
         t.cpx_opx, c.week_date, c.hours,
         CASE WHEN p.project_name IS NOT NULL AND p.project_name <> 'Global Admin' THEN c.hours END
             AS project_hours
@@ -84,7 +89,7 @@ fact AS (
     LEFT JOIN task_codes t ON c.task_code = t.task_code
 ),
 sums AS (
-    SELECT employee_id, week_date,
+    SELECT {x} employee_id, week_date,
         CAST(sum(hours) AS DECIMAL(28,2)) AS total_hours,
         CAST(sum(project_hours) AS DECIMAL(28,2)) AS total_project_hours,
         CAST(sum(CASE WHEN project_name = 'Global Admin' THEN hours ELSE 0 END) AS DECIMAL(28,2)) AS admin_hours,
@@ -98,7 +103,7 @@ sums AS (
         CAST(sum(CASE WHEN category = 'created_not_submitted' THEN hours ELSE 0 END) AS DECIMAL(28,2))
             AS created_not_submitted_hours
     FROM fact
-    GROUP BY employee_id, week_date
+    GROUP BY {x} employee_id, week_date
 ),
 ratios AS (
     SELECT *,
@@ -143,9 +148,9 @@ stg_cells AS (
 )"""
 
 
-def with_models(select: str, hours_scale: int = 0, rows: str = "export_rows") -> str:
+def with_models(select: str, hours_scale: int = 0, rows: str = "export_rows", extra: str | None = None) -> str:
     """A full query: the model CTEs followed by ``select``."""
-    return f"WITH {model_ctes(hours_scale, rows)}\n{select}"
+    return f"WITH {model_ctes(hours_scale, rows, extra)}\n{select}"
 
 
 MART_COLUMNS_SQL = (
