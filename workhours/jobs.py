@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from workhours.operators.scoring import Policy
-from workhours.plans import diagnostics, history, models, reports
+from workhours.plans import diagnostics, history, models, quality, reports
 from workhours.sinks.warehouse import materialize_table
 from workhours.sources import tables
 
@@ -318,3 +318,16 @@ def score_changes_between_pulls(spark: SparkSession, root: str) -> DataFrame:
 
 def replay_pulls_scores(spark: SparkSession, root: str) -> DataFrame:
     return history.replay_pulls_scores(tables.export_rows(spark, root), *_lookups(spark, root))
+
+
+# --- checks and the checked build -------------------------------------------------------------------
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the 30 declared checks on models built from the landed tables."""
+    return quality.quality_report(tables.export_rows(spark, root), *_lookups(spark, root))
+
+
+def transform_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build, store and check every model in order, skipping those downstream of a failure."""
+    return quality.transform_build(spark, tables.export_rows(spark, root), *_lookups(spark, root))
