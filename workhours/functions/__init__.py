@@ -18,6 +18,7 @@ from workhours.functions.columns import (
     task_code,
     unit,
     week_date,
+    week_date_of,
     year_token,
 )
 
@@ -39,5 +40,6 @@ __all__ = [
     "task_code",
     "unit",
     "week_date",
+    "week_date_of",
     "year_token",
 ]

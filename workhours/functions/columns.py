@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from workhours.schemas import CATEGORY_STATES
+from workhours.schemas import CATEGORY_STATES, MONTHS
 
 # A cell counts as a number when, outer spaces removed, it is a plain decimal
 # with an optional sign: no thousands separators, exponents or other text.
@@ -115,6 +115,23 @@ def week_date(week_label, year) -> Column:
     return F.try_to_date(text, "d-MMM-yyyy")
 
 
+def week_date_of(week_label, year) -> Column:
+    """Date of a staged week label ("week_05_jan") in the row's year; null if no such date.
+
+    Staged labels have a fixed layout, so day and month are read by position
+    and the date is built arithmetically: no text is parsed as a date per row.
+    """
+    label, y = _col(week_label), _col(year)
+    day = F.substring(label, 6, 2).try_cast("int")
+    month = (F.instr(F.lit("".join(MONTHS)), F.substring(label, 9, 3)) + 2) / 3
+    valid_month = (F.length(label) == 11) & (month >= 1) & (month % 1 == 0)
+    first = F.make_date(y.cast("int"), month.cast("int"), F.lit(1))
+    ok = y.between(1, 9999) & valid_month & day.between(1, 31)
+    safe_first = F.when(ok, first)
+    in_month = day <= F.dayofmonth(F.last_day(safe_first))
+    return F.when(ok & in_month, F.date_add(safe_first, day - 1))
+
+
 def is_plain_number(cell) -> Column:
     """True when the cell, outer spaces removed, is a plain signed decimal."""
     return F.trim(_col(cell)).rlike(PLAIN_DECIMAL)

@@ -68,25 +68,37 @@ def unpivot_export_cells(stg: DataFrame) -> DataFrame:
     return unpivot_weeks(stg, ids, staged_weeks(stg), "week_label", "hours")
 
 
-def candidate_filter():
-    """Rows that can become entries: not a summary row, a non-blank cell, and not a
-    submitted-file row without a project (an employee's subtotal line)."""
-    return (
-        (F.col("org_level_4_name") != "Grand Total")
-        & F.col("hours").isNotNull()
-        & ~(F.coalesce(F.col("category") == "full", F.lit(False)) & F.col("project_number").isNull())
+def row_filter():
+    """Rows that can hold entries: not a summary row, and not a submitted-file row
+    without a project (an employee's subtotal line). Tests the raw values."""
+    return (F.col("org_level_4_name") != "Grand Total") & ~(
+        F.coalesce(F.col("category") == "full", F.lit(False)) & F.col("project_number").isNull()
     )
 
 
+def candidate_filter():
+    """Cells that can become entries: :func:`row_filter` and a non-blank cell."""
+    return row_filter() & F.col("hours").isNotNull()
+
+
 def entry_candidates(stg: DataFrame, hours_scale: int = 0, lineage: bool = False) -> DataFrame:
     """Filtered, normalised cells before keeping one row per entry key.
 
-    Filters test the raw values; the column rules run afterwards. With
-    ``lineage`` the raw cell, week label, project and task numbers and (when
-    staged with it) the source file are kept after the clean columns.
+    Filters test the raw values. Rules that depend only on the row (cost
+    centre, state, project and task codes) run once per wide row, before the
+    52-way unpivot; the week date comes from the label's literal month and
+    day (see :func:`workhours.functions.columns.week_date_of`). With ``lineage`` the raw cell, week label, project and
+    task numbers and (when staged with it) the source file follow the clean
+    columns.
     """
-    cells = unpivot_export_cells(stg).filter(candidate_filter())
-    cols = [
+    weeks = staged_weeks(stg)
+    extra = ["project_number", "task_number"] if lineage else []
+    if lineage and "source_file" in stg.columns:
+        extra.append("source_file")
+    # The row's columns travel through the unpivot as one struct: the 52-way
+    # Expand then copies one value per output row, and its generated code stays
+    # small enough to compile and be JIT-compiled.
+    row = F.struct(
         fx.cost_center("organization").alias("cost_center"),
         F.col("manager_name"),
         F.col("employee_id"),
@@ -95,18 +107,17 @@ def entry_candidates(stg: DataFrame, hours_scale: int = 0, lineage: bool = False
         F.col("ingested_at"),
         fx.project_code("project_number").alias("project_code"),
         fx.task_code("project_number", "task_number").alias("task_code"),
-        fx.week_date("week_label", "year").alias("week_date"),
-        fx.parse_hours("hours", hours_scale).alias("hours"),
+        *[F.col(c) for c in extra],
+    )
+    rows = stg.filter(row_filter()).select(row.alias("r"), F.col("year"), *weeks)
+    cells = unpivot_weeks(rows, ["r", "year"], weeks, "week_label", "cell").filter(F.col("cell").isNotNull())
+    cols = [
+        *[F.col(f"r.{c}").alias(c) for c in CLEAN_COLUMNS[:8]],
+        fx.week_date_of("week_label", "year").alias("week_date"),
+        fx.parse_hours("cell", hours_scale).alias("hours"),
     ]
     if lineage:
-        cols += [
-            F.col("week_label"),
-            F.col("hours").alias("cell"),
-            F.col("project_number"),
-            F.col("task_number"),
-        ]
-        if "source_file" in cells.columns:
-            cols.append(F.col("source_file"))
+        cols += [F.col("week_label"), F.col("cell"), *[F.col(f"r.{c}").alias(c) for c in extra]]
     return cells.select(*cols)
 
 

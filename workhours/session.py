@@ -17,6 +17,10 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.csv.parser.columnPruning.enabled": "false",
+    # Assumed cost of opening a file when packing splits. At the 4 MB default a
+    # small table scans as very few tasks; large inputs are split by
+    # maxPartitionBytes either way.
+    "spark.sql.files.openCostInBytes": str(512 * 1024),
 }
 
 
