@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from workhours.operators.scoring import Policy
-from workhours.plans import diagnostics, history, models, quality, reports
+from workhours.plans import diagnostics, history, models, pipeline, quality, reports
 from workhours.sinks.warehouse import materialize_table
 from workhours.sources import tables
 
@@ -331,3 +331,12 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 def transform_build(spark: SparkSession, root: str) -> DataFrame:
     """Build, store and check every model in order, skipping those downstream of a failure."""
     return quality.transform_build(spark, tables.export_rows(spark, root), *_lookups(spark, root))
+
+
+def reload_lookup_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Empty both bronze lookup tables, reload each from its landed Parquet file, and list their rows."""
+    projects = tables.project_codes(spark, root)
+    tasks = tables.task_codes(spark, root)
+    bronze_projects = pipeline.reload_lookup(spark, projects, projects.schema, "project_codes")
+    bronze_tasks = pipeline.reload_lookup(spark, tasks, tasks.schema, "task_codes")
+    return pipeline.lookup_rows(bronze_projects, bronze_tasks)

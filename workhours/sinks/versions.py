@@ -1,0 +1,58 @@
+"""A table kept as successive Parquet versions, with its current version in a ledger.
+
+Used by jobs that update a table repeatedly (micro-batches, merges): each
+update writes a complete new version and then appends one ledger row naming
+it and the batch it holds. A batch already in the ledger is never applied
+again, and a stopped update leaves the previous version current.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from workhours.session import run_id
+
+VERSION_LEDGER = "batch bigint, path string, committed_at timestamp_ntz"
+
+
+def _ledger(root: str) -> str:
+    return f"{root.rstrip('/')}/ledger"
+
+
+def ledger(spark: SparkSession, root: str) -> DataFrame:
+    try:
+        return spark.read.schema(VERSION_LEDGER).parquet(_ledger(root))
+    except Exception as err:  # no ledger before the first commit
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], VERSION_LEDGER)
+        raise
+
+
+def current_entry(spark: SparkSession, root: str):
+    """(batch, path) of the current version, or None before the first commit."""
+    rows = ledger(spark, root).orderBy(F.col("batch").desc(), F.col("committed_at").desc()).limit(1).collect()
+    return (rows[0]["batch"], rows[0]["path"]) if rows else None
+
+
+def current(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current version, or None before the first commit."""
+    entry = current_entry(spark, root)
+    return spark.read.parquet(entry[1]) if entry else None
+
+
+def committed(spark: SparkSession, root: str, batch: int) -> bool:
+    entry = current_entry(spark, root)
+    return entry is not None and entry[0] >= batch
+
+
+def commit(df: DataFrame, root: str, batch: int) -> DataFrame:
+    """Write ``df`` as the version holding ``batch`` and make it current."""
+    spark = df.sparkSession
+    path = f"{root.rstrip('/')}/version={run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    entry = spark.createDataFrame([(int(batch), path, datetime.now(timezone.utc).replace(tzinfo=None))], VERSION_LEDGER)
+    entry.coalesce(1).write.mode("append").parquet(_ledger(root))
+    return spark.read.parquet(path)
