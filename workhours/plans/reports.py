@@ -434,44 +434,71 @@ def weekly_hours_outliers(mart: DataFrame, k: float = 3.0, flat_limit: float = 8
     return with_mad.filter(outlier).select("employee_id", "week_date", "total_hours", "median_hours", "mad")
 
 
-def noncompliance_forecast(mart: DataFrame, decay: float = 0.8, prior_weight: float = 2.0) -> DataFrame:
-    """Chance that each employee's next week scores 0 or 1, from a decayed history of their weeks.
+# Prior strengths tried when fitting the forecast; None means the overall share alone.
+FORECAST_STRENGTHS = (0.5, 1.0, 2.0, 5.0, 10.0, 20.0, 50.0, 100.0, None)
 
-    p = (sum of w * [score < 2] + prior_weight * prior) / (sum of w + prior_weight), with
-    w = decay ** (weeks before the employee's last week) and ``prior`` the
-    share of all employee-weeks scoring below 2. Recent weeks weigh most;
-    employees with short histories lean on the overall rate.
+
+def noncompliance_forecast(mart: DataFrame, strengths=FORECAST_STRENGTHS) -> DataFrame:
+    """Chance that each employee's next week scores 0 or 1, by shrinkage tuned on past weeks.
+
+    Each employee's share of weeks scoring below 2 is pulled towards the
+    overall share: p = (bad weeks + m * prior) / (weeks + m). The strength m is
+    chosen by replaying the forecast one week back: every employee's latest
+    week is predicted from the weeks before it, and a strength is taken only
+    if its Brier score beats the overall share alone by more than one
+    standard error; otherwise every employee gets the overall share. All
+    strengths are scored in one aggregate; only the scores reach the driver.
     """
-    rows = mart.filter(F.col("employee_id").isNotNull() & F.col("week_date").isNotNull())
-    prior_row = rows.agg(F.avg(flag(F.col("is_compliant") < 2).cast("double")).alias("p")).first()
-    prior = float(prior_row["p"]) if prior_row and prior_row["p"] is not None else 0.5
-    last = F.max("week_date").over(Window.partitionBy("employee_id"))
-    age = F.date_diff(last, F.col("week_date")) / F.lit(7.0)
-    weighted = rows.select(
-        "employee_id",
-        "week_date",
-        F.pow(F.lit(decay), age).alias("w"),
-        flag(F.col("is_compliant") < 2).alias("y"),
-        flag(F.col("is_compliant") == 0).alias("z"),
+    rows = mart.filter(F.col("employee_id").isNotNull() & F.col("week_date").isNotNull()).select(
+        "employee_id", "week_date", flag(F.col("is_compliant") < 2).alias("y"), flag(F.col("is_compliant") == 0).alias("z")
     )
-    per = weighted.groupBy("employee_id").agg(
+    last = F.max("week_date").over(Window.partitionBy("employee_id"))
+    marked = rows.withColumn("_last", F.col("week_date") == last)
+    per = marked.groupBy("employee_id").agg(
         F.max("week_date").alias("last_week"),
         F.count(F.lit(1)).alias("weeks_observed"),
-        F.sum(F.col("w") * F.col("y")).alias("wy"),
-        F.sum(F.col("w") * F.col("z")).alias("wz"),
-        F.sum("w").alias("ws"),
-        F.avg("y").alias("history_rate"),
-    )
-    p = (F.col("wy") + F.lit(prior_weight * prior)) / (F.col("ws") + F.lit(prior_weight))
+        F.sum("y").alias("bad_weeks"),
+        F.sum("z").alias("zero_weeks"),
+        F.sum(F.when(F.col("_last"), F.col("y"))).alias("y_last"),
+    )
+    before_n = F.col("weeks_observed") - 1
+    before_bad = F.col("bad_weeks") - F.col("y_last")
+    prior_row = per.agg((F.sum("bad_weeks") / F.sum("weeks_observed")).alias("p")).first()
+    prior = float(prior_row["p"]) if prior_row["p"] is not None else 0.5
+
+    def shrunk(bad, n, m):
+        return F.lit(prior) if m is None else (bad + F.lit(m * prior)) / (n + F.lit(m))
+
+    # Paired score differences against the overall share: a strength is taken only
+    # when it beats the overall share by more than one standard error (1-SE rule).
+    base_err = F.pow(F.lit(prior) - F.col("y_last"), 2)
+    diffs = []
+    for i, m in enumerate(strengths):
+        d = F.pow(shrunk(before_bad, before_n, m) - F.col("y_last"), 2) - base_err
+        diffs += [F.avg(d).alias(f"d{i}"), F.stddev_samp(d).alias(f"e{i}")]
+    scores = per.filter(before_n > 0).agg(F.count(F.lit(1)).alias("n"), *diffs).first()
+    n = scores["n"] or 0
+    best = len(strengths) - 1 if strengths[-1] is None else None
+    best_gain = 0.0
+    for i, m in enumerate(strengths):
+        d, e = scores[f"d{i}"], scores[f"e{i}"]
+        if m is None or d is None or n < 2:
+            continue
+        if d + (e or 0.0) / n**0.5 < best_gain:
+            best, best_gain = i, d + (e or 0.0) / n**0.5
+    if best is None:
+        best = 0
+    p = shrunk(F.col("bad_weeks"), F.col("weeks_observed"), strengths[best])
     return per.select(
         "employee_id",
         "last_week",
         F.date_add("last_week", 7).alias("next_week"),
         "weeks_observed",
-        F.col("history_rate").cast("double").alias("history_rate"),
+        (F.col("bad_weeks") / F.col("weeks_observed")).cast("double").alias("history_rate"),
         p.cast("double").alias("p_noncompliant"),
-        (F.col("wz") / F.col("ws")).cast("double").alias("zero_share_recent"),
+        (F.col("zero_weeks") / F.col("weeks_observed")).cast("double").alias("zero_share"),
         (p >= 0.5).alias("predicted_noncompliant"),
+        F.lit(strengths[best]).cast("double").alias("prior_strength"),
     )
 
 
