@@ -17,7 +17,6 @@ from workhours.functions.columns import (
     pull_date,
     task_code,
     unit,
-    week_date,
     week_date_of,
     year_token,
 )
@@ -39,7 +38,6 @@ __all__ = [
     "pull_date",
     "task_code",
     "unit",
-    "week_date",
     "week_date_of",
     "year_token",
 ]

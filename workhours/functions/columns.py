@@ -102,19 +102,6 @@ def task_code(project_number, task_number) -> Column:
     return expr.otherwise(t)
 
 
-def week_date(week_label, year) -> Column:
-    """Date named by a staged week label ("week_05_jan") in the row's year; null if invalid."""
-    label = _col(week_label)
-    text = F.concat(
-        F.split_part(label, F.lit("_"), F.lit(2)),
-        F.lit("-"),
-        F.initcap(F.split_part(label, F.lit("_"), F.lit(3))),
-        F.lit("-"),
-        _col(year).cast("string"),
-    )
-    return F.try_to_date(text, "d-MMM-yyyy")
-
-
 def week_date_of(week_label, year) -> Column:
     """Date of a staged week label ("week_05_jan") in the row's year; null if no such date.
 
@@ -159,13 +146,3 @@ def plain_decimal(cell, scale: int = 2) -> Column:
 def flag(cond: Column) -> Column:
     """1 when the condition holds, else 0 (a null condition gives 0)."""
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
-
-
-def nulls_last_key(c, descending: bool = False) -> list[Column]:
-    """Sort-key columns under which ``min`` picks the preferred value, nulls last.
-
-    Descending order is only offered for numeric, date and timestamp values,
-    which are negated; text sorts ascending.
-    """
-    c = _col(c)
-    return [c.isNull(), F.negative(c) if descending else c]

@@ -94,6 +94,13 @@ def _latest(spark: SparkSession, root: str) -> DataFrame:
     return models.dim_employees_latest(_entries(spark, root))
 
 
+def _mart_and_latest(spark: SparkSession, root: str):
+    """The mart and the latest employee dimension over one shared clean-table plan."""
+    entries = _entries(spark, root)
+    fact = models.fact_timesheet(entries, tables.project_codes(spark, root), tables.task_codes(spark, root))
+    return models.compliance(fact), models.dim_employees_latest(entries)
+
+
 def _candidates(spark: SparkSession, root: str, lineage: bool = False) -> DataFrame:
     return models.entry_candidates(_stg(spark, root, with_source=lineage), 0, lineage=lineage)
 
@@ -106,11 +113,11 @@ def _lookups(spark: SparkSession, root: str):
 
 
 def kpi_team_compliance(spark: SparkSession, root: str) -> DataFrame:
-    return reports.kpi_team_compliance(_mart(spark, root), _latest(spark, root))
+    return reports.kpi_team_compliance(*_mart_and_latest(spark, root))
 
 
 def kpi_cost_center_compliance(spark: SparkSession, root: str) -> DataFrame:
-    return reports.kpi_cost_center_compliance(_mart(spark, root), _latest(spark, root))
+    return reports.kpi_cost_center_compliance(*_mart_and_latest(spark, root))
 
 
 def kpi_employee_compliance(spark: SparkSession, root: str) -> DataFrame:
@@ -134,11 +141,11 @@ def kpi_score_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return reports.team_rollup(_mart(spark, root), _latest(spark, root))
+    return reports.team_rollup(*_mart_and_latest(spark, root))
 
 
 def rolling_team_compliance(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rolling_team_compliance(_mart(spark, root), _latest(spark, root))
+    return reports.rolling_team_compliance(*_mart_and_latest(spark, root))
 
 
 def rule_failure_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +157,7 @@ def top_overtime_employees(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compliance_with_team(spark: SparkSession, root: str) -> DataFrame:
-    return reports.compliance_with_team(_mart(spark, root), _latest(spark, root))
+    return reports.compliance_with_team(*_mart_and_latest(spark, root))
 
 
 # Thresholds of the alternative policy the what-if report scores against.
@@ -161,20 +168,25 @@ def compliance_custom_policy(spark: SparkSession, root: str) -> DataFrame:
     return reports.compliance_custom_policy(_mart(spark, root), WHAT_IF_POLICY)
 
 
+def _employee_kpi_and_latest(spark: SparkSession, root: str):
+    mart, latest = _mart_and_latest(spark, root)
+    return reports.kpi_employee_compliance(mart), latest
+
+
 def employee_rank_in_cost_center(spark: SparkSession, root: str) -> DataFrame:
-    return reports.employee_rank_in_cost_center(reports.kpi_employee_compliance(_mart(spark, root)), _latest(spark, root))
+    return reports.employee_rank_in_cost_center(*_employee_kpi_and_latest(spark, root))
 
 
 def audit_sample(spark: SparkSession, root: str) -> DataFrame:
-    return reports.audit_sample(_mart(spark, root), _latest(spark, root))
+    return reports.audit_sample(*_mart_and_latest(spark, root))
 
 
 def open_timecards(spark: SparkSession, root: str) -> DataFrame:
-    return reports.open_timecards(_mart(spark, root), _latest(spark, root))
+    return reports.open_timecards(*_mart_and_latest(spark, root))
 
 
 def manager_chase_top(spark: SparkSession, root: str) -> DataFrame:
-    return reports.manager_chase_top(reports.open_timecards(_mart(spark, root), _latest(spark, root)))
+    return reports.manager_chase_top(reports.open_timecards(*_mart_and_latest(spark, root)))
 
 
 def capex_by_project_month(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +210,7 @@ def approx_distinct_employees_per_project(spark: SparkSession, root: str) -> Dat
 
 
 def approx_weekly_hours_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_weekly_hours_quantiles(_mart(spark, root), _latest(spark, root))
+    return reports.approx_weekly_hours_quantiles(*_mart_and_latest(spark, root))
 
 
 def noncompliance_streaks(spark: SparkSession, root: str) -> DataFrame:
@@ -206,7 +218,7 @@ def noncompliance_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def absent_weeks(spark: SparkSession, root: str) -> DataFrame:
-    return reports.absent_weeks(_mart(spark, root), _latest(spark, root))
+    return reports.absent_weeks(*_mart_and_latest(spark, root))
 
 
 def leave_calendar(spark: SparkSession, root: str) -> DataFrame:

@@ -208,14 +208,16 @@ def dim_employees_latest(entries: DataFrame) -> DataFrame:
         F.col("employee_name").isNull().alias("k8"),
         F.col("employee_name").alias("k9"),
     )
+    # The null id is dropped after the aggregate, so the entries' plan stays
+    # identical to the mart's and Spark reuses its shuffle when both are read.
     return (
-        entries.filter(F.col("employee_id").isNotNull())
-        .groupBy("employee_id")
+        entries.groupBy("employee_id")
         .agg(
             F.min(pick).alias("p"),
             F.min("week_date").alias("first_week"),
             F.max("week_date").alias("last_week"),
         )
+        .filter(F.col("employee_id").isNotNull())
         .select(
             "employee_id",
             F.col("p.k9").alias("employee_name"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from datetime import datetime, timezone
 
@@ -79,7 +78,3 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def local_path(uri: str) -> str:
     """Filesystem path of a ``file:`` URI (or the path itself)."""
     return uri[len("file:") :] if uri.startswith("file:") else uri
-
-
-def exists_locally(uri: str) -> bool:
-    return os.path.exists(local_path(uri))
