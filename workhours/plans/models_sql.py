@@ -173,3 +173,17 @@ DIM_EMPLOYEES_SQL = with_models("SELECT DISTINCT employee_id, employee_name, man
 DIM_EMPLOYEES_LATEST_SQL = with_models("SELECT * FROM latest_emp")
 COMPLIANCE_SQL = with_models(f"SELECT {MART_COLUMNS_SQL} FROM mart")
 COMPLIANCE_EXACT_HOURS_SQL = with_models(f"SELECT {MART_COLUMNS_SQL} FROM mart", hours_scale=2)
+
+
+def _staged_week_aliases(year: int = 2026) -> str:
+    from workhours.schemas import MONTHS, mondays
+
+    return ", ".join(
+        f"wk_{d.day}_{MONTHS[d.month - 1]} AS week_{d.day:02d}_{MONTHS[d.month - 1]}" for d in mondays(year)
+    )
+
+
+STG_TIMESHEETS_SQL = with_models(
+    "SELECT organization, manager_name, employee_id, employee_name, category, ingested_at, project_number, "
+    f"task_number, org_level_4_name, grand_total, year, {_staged_week_aliases()} FROM stg"
+)

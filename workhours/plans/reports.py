@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from workhours.functions.columns import flag
 from workhours.operators.joins import bounded_broadcast
 from workhours.operators.scoring import Policy, rule_flags, score
+from workhours.session import checkpoint_root
 
 TEAM_COLUMNS = ("manager_name", "cost_center")
 
@@ -368,15 +369,18 @@ def noncompliance_streaks(mart: DataFrame) -> DataFrame:
     A week without a mart row, or a week scoring 2, ends a run. Each
     employee's window holds at most one row per week.
     """
-    rows = mart.filter(F.col("employee_id").isNotNull() & F.col("week_date").isNotNull()).select(
-        "employee_id", "week_date", "is_compliant"
-    )
+    # Rows without a week are dropped only after the window: a filter on the
+    # week here would be pushed into the cell extraction under the mart and
+    # evaluated on every cell. Null weeks sort first, so they never sit
+    # between two dated weeks.
+    rows = mart.filter(F.col("employee_id").isNotNull()).select("employee_id", "week_date", "is_compliant")
     w = Window.partitionBy("employee_id").orderBy("week_date")
-    bad = F.col("is_compliant") < 2
+    dated = F.col("week_date").isNotNull()
+    bad = (F.col("is_compliant") < 2) & dated
     prev_bad = F.lag(F.col("is_compliant") < 2).over(w)
     prev_date = F.lag("week_date").over(w)
-    starts = bad & ~(F.coalesce(prev_bad, F.lit(False)) & (F.date_diff(F.col("week_date"), prev_date) == 7))
-    marked = rows.withColumn("_start", flag(starts))
+    continues = F.coalesce(prev_bad & prev_date.isNotNull() & (F.date_diff(F.col("week_date"), prev_date) == 7), F.lit(False))
+    marked = rows.withColumn("_start", flag(bad & ~continues))
     runs = marked.withColumn(
         "_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ).filter(bad)
@@ -449,18 +453,28 @@ def noncompliance_forecast(mart: DataFrame, strengths=FORECAST_STRENGTHS) -> Dat
     standard error; otherwise every employee gets the overall share. All
     strengths are scored in one aggregate; only the scores reach the driver.
     """
-    rows = mart.filter(F.col("employee_id").isNotNull() & F.col("week_date").isNotNull()).select(
-        "employee_id", "week_date", flag(F.col("is_compliant") < 2).alias("y"), flag(F.col("is_compliant") == 0).alias("z")
+    # Undated rows are left out inside the aggregate rather than by a filter on
+    # the week, which would be pushed into the cell extraction under the mart.
+    dated = F.col("week_date").isNotNull()
+    rows = mart.filter(F.col("employee_id").isNotNull()).select(
+        "employee_id",
+        "week_date",
+        F.when(dated, flag(F.col("is_compliant") < 2)).alias("y"),
+        F.when(dated, flag(F.col("is_compliant") == 0)).alias("z"),
     )
     last = F.max("week_date").over(Window.partitionBy("employee_id"))
     marked = rows.withColumn("_last", F.col("week_date") == last)
     per = marked.groupBy("employee_id").agg(
         F.max("week_date").alias("last_week"),
-        F.count(F.lit(1)).alias("weeks_observed"),
+        F.count("y").alias("weeks_observed"),
         F.sum("y").alias("bad_weeks"),
         F.sum("z").alias("zero_weeks"),
         F.sum(F.when(F.col("_last"), F.col("y"))).alias("y_last"),
-    )
+    ).filter(F.col("weeks_observed") > 0)
+    # One row per employee, read by the two fitting aggregates and the result:
+    # written once to the checkpoint folder instead of recomputing the mart three times.
+    checkpoint_root(mart.sparkSession)
+    per = per.checkpoint(eager=True)
     before_n = F.col("weeks_observed") - 1
     before_bad = F.col("bad_weeks") - F.col("y_last")
     prior_row = per.agg((F.sum("bad_weeks") / F.sum("weeks_observed")).alias("p")).first()
