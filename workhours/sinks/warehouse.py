@@ -51,6 +51,12 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def sink_parquet(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing what is there."""
-    df.write.mode("overwrite").parquet(path)
+def sink_parquet(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the newest Parquet version under ``path`` and return that version's folder.
+
+    Readers take the newest version, which replaces the earlier ones for
+    them; nothing already under ``path`` is deleted.
+    """
+    target = f"{path.rstrip('/')}/version={run_id()}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
