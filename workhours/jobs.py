@@ -358,3 +358,8 @@ def reload_lookup_tables(spark: SparkSession, root: str) -> DataFrame:
     bronze_projects = pipeline.reload_lookup(spark, projects, projects.schema, "project_codes")
     bronze_tasks = pipeline.reload_lookup(spark, tasks, tasks.schema, "task_codes")
     return pipeline.lookup_rows(bronze_projects, bronze_tasks)
+
+
+def late_submission_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per week, the share of employee-weeks whose submitted hours first landed over a week late."""
+    return diagnostics.late_submission_share(_candidates(spark, root))

@@ -358,3 +358,17 @@ def snapshot_diff_counts(export_rows: DataFrame) -> DataFrame:
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("added", "removed", "changed", "unchanged")],
         )
     )
+
+
+def late_submission_share(candidates: DataFrame, grace_days: int = 7) -> DataFrame:
+    """Per week: employee-weeks with submitted hours, how many first landed more than
+    ``grace_days`` after the week's Sunday, and that share."""
+    lag = submission_lag(candidates)
+    return (
+        lag.groupBy("week_date")
+        .agg(
+            F.count(F.lit(1)).alias("employee_weeks"),
+            F.count_if(F.col("lag_days") > grace_days).alias("late"),
+        )
+        .withColumn("late_share", F.col("late") / F.col("employee_weeks"))
+    )

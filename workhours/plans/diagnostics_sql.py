@@ -144,3 +144,11 @@ SNAPSHOT_DIFF_COUNTS_SQL = (
     "coalesce(count_if(j.texts = j.old_texts), 0) AS unchanged "
     "FROM pairs p LEFT JOIN j ON p.unit = j.unit AND p.pull_date = j.pull_date GROUP BY p.unit, p.pull_date"
 )
+
+LATE_SUBMISSION_SHARE_SQL = with_models(
+    "SELECT week_date, count(*) AS employee_weeks, count_if(lag_days > 7) AS late, "
+    "count_if(lag_days > 7) / count(*) AS late_share FROM ("
+    "SELECT employee_id, week_date, "
+    "CAST(CAST(min(ingested_at) AS DATE) - (week_date + 6) AS INTEGER) AS lag_days FROM cand "
+    "WHERE category = 'submitted' GROUP BY employee_id, week_date) GROUP BY week_date"
+)
