@@ -83,6 +83,11 @@ def compliance(spark: SparkSession, root: str) -> DataFrame:
     return materialize_table(_mart(spark, root), "compliance", "mart")
 
 
+def compliance_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The mart as one plan from the landed tables, without storing it."""
+    return _mart(spark, root)
+
+
 def compliance_exact_hours(spark: SparkSession, root: str) -> DataFrame:
     """The mart with hours kept to two decimals, so 37.5-hour leave weeks count."""
     return _mart(spark, root, hours_scale=2)
