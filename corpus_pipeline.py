@@ -10,8 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from workhours.llm import exact_dedup, packing, quality_rules, simhash
+from workhours.llm import exact_dedup, packing, quality_rules, rule_ensemble, simhash
+from workhours.llm.expressions import id_bucket
 from workhours.llm.stored import stored
 from workhours.llm.tokens import default_tokenizer
 from workhours.sources.tables import read_table
@@ -22,6 +24,12 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality_rules.keep_good(docs)
 
 
+def classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that score low for quality. A fifth of the labels is never learned from, to measure with."""
+    labels = read_table(spark, sf_dir, "labels").where(id_bucket(F.col("doc_id"), 5) != 0)
+    return rule_ensemble.keep_good(docs, rule_ensemble.fit(docs, labels))
+
+
 def exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text another document with a smaller id has."""
     return exact_dedup.drop_exact_duplicates(docs)
@@ -39,6 +47,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("quality rules", quality),
+    ("quality classifier", classifier),
     ("exact dedup", exact),
     ("near-duplicate removal", near),
     ("packing", pack),

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from workhours.llm import exact_dedup, packing, quality_rules, simhash, token_files
+from workhours.llm import exact_dedup, html_extraction, language_id, language_model, packing, pieces, quality_rules, rule_ensemble, simhash, token_files
+from workhours.llm.expressions import id_bucket
 from workhours.llm.tokens import default_tokenizer
 from workhours.session import scratch_folder
 from workhours.sources.tables import read_table
@@ -35,3 +39,38 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, root, "documents"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, root, "documents")
+    held_out = id_bucket(F.col("doc_id"), 5) == 0
+    model = rule_ensemble.fit(docs, read_table(spark, root, "labels").where(~held_out))
+    return rule_ensemble.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, learned from two thirds of them."""
+    docs = read_table(spark, root, "documents")
+    held_out = id_bucket(F.col("doc_id"), 3) == 1
+    network = language_id.fit(docs.where(~held_out))
+    return language_id.identify(docs, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every document, counted and checked by decoding them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode_documents(read_table(spark, root, "documents"), model, with_ids=False)
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a language model trained on four fifths of them."""
+    docs = read_table(spark, root, "documents")
+    scored = language_model.score_corpus(docs, id_bucket(F.col("doc_id"), 5) != 1)
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), *columns)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_extraction.extract(read_table(spark, root, "pages"))
