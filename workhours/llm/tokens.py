@@ -10,7 +10,7 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_200_000
 
 # Marks that may follow a word's letters; a run of them is a piece of its own.
 _MARKS = ".,!?:;#*$%&|"
