@@ -64,3 +64,73 @@ def test_refresh_twice_lands_nothing_new_and_gives_the_same_mart(spark, scratch)
     second = spark_rows(pipeline.refresh(spark, exports_root, lookups["projects.csv"], lookups["tasks.csv"], work))
     assert_same_rows(second, first, "rerun")
     assert len(first) == 14
+
+
+def _write(path, text, age_days=0):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w") as f:
+        f.write(text.strip() + "\n")
+    stamp = os.stat(path).st_mtime - age_days * 86400
+    os.utime(path, (stamp, stamp))
+
+
+def test_late_files_of_a_landed_pull_are_read(spark, scratch):
+    from workhours.plans import pipeline
+    from workhours.sinks.snapshots import reload_bronze
+
+    exports_root, work = os.path.join(scratch, "exports"), os.path.join(scratch, "work")
+    names = [p for (p, _) in golden.FILES]
+    _land(exports_root, names[:-1])
+    pipeline.land_pulls(spark, exports_root, work)
+    _land(exports_root, names[-1:])
+    assert len(pipeline.land_pulls(spark, exports_root, work)) == 1
+    landed = reload_bronze(spark, work).drop("batch_id", "attempt")
+    assert landed.count() == scan_exports(spark, exports_root).count()
+
+
+def test_new_checkpoint_and_old_files_lose_nothing(spark, scratch):
+    exports_root, work = os.path.join(scratch, "exports"), os.path.join(scratch, "work")
+    names = [p for (p, _) in golden.FILES]
+    _land(exports_root, names[1:])
+    stream.start(spark, exports_root, f"{work}/clean", f"{work}/checkpoint-1", max_files_per_trigger=1).awaitTermination()
+    _land(exports_root, names[:1])
+    os.utime(os.path.join(exports_root, names[0]), (1_600_000_000, 1_600_000_000))  # backfilled years later
+    stream.start(spark, exports_root, f"{work}/clean", f"{work}/checkpoint-1", max_files_per_trigger=1).awaitTermination()
+    stream.start(spark, exports_root, f"{work}/clean", f"{work}/checkpoint-2").awaitTermination()
+    want = models.clean_timesheet(models.stg_timesheets(scan_exports(spark, exports_root)))
+    assert_same_rows(spark_rows(versions.current(spark, f"{work}/clean")), spark_rows(want), "clean")
+
+
+def test_broken_and_oddly_named_files(spark, scratch):
+    from workhours.plans import pipeline
+    from workhours.sinks.snapshots import reload_bronze
+    from workhours.sources import exports
+
+    root, work = os.path.join(scratch, "exports"), os.path.join(scratch, "work")
+    # Made up for the test: one good file with an awkward name, one whose line has a field too many.
+    _write(f"{root}/unit é+1/hours_full_2026.csv", "Employee ID,5-Jan,12-Jan\n00000001,8,4")
+    _write(f"{root}/unit-2/hours_saved_2026.csv", "Employee ID,12-Jan,5-Jan\n00000002,5,1")
+    _write(f"{root}/unit-2/hours_full_2026.csv", "Employee ID,5-Jan,12-Jan\n00000003,9,8,4")
+    pipeline.land_pulls(spark, root, work)
+    rows = {r.employee_id: (r.source_file, r.wk_5_jan, r.wk_12_jan) for r in reload_bronze(spark, work).collect()}
+    assert rows == {
+        "00000001": ("unit é+1/hours_full_2026.csv", "8", "4"),
+        "00000002": ("unit-2/hours_saved_2026.csv", "1", "5"),
+    }
+    typed = exports.scan_csv_typed(spark, root, {"Employee ID": "string"})
+    assert {(r["Employee ID"], r["5-Jan"], r["12-Jan"]) for r in typed.collect()} == {("00000001", 8, 4), ("00000002", 1, 5)}
+
+
+def test_parquet_sink_replaces_its_table(spark, scratch):
+    from workhours.sinks.warehouse import read_parquet_sink, sink_parquet
+
+    for _ in range(2):
+        sink_parquet(spark.range(3), f"{scratch}/out")
+    assert read_parquet_sink(spark, f"{scratch}/out").count() == 3
+
+
+def test_union_widens_numbers(spark):
+    from workhours.operators.reshape import union_relaxed
+
+    frames = [spark.sql("select 1 as a, 1 as b, 1 as c"), spark.sql("select 2L as a, 1.5D as b, 'x' as c")]
+    assert dict(union_relaxed(frames).dtypes) == {"a": "bigint", "b": "double", "c": "string"}

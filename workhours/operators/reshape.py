@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, StringType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, NullType, NumericType, StringType
 
 
 def unpivot_weeks(
@@ -30,12 +30,12 @@ def unpivot_weeks(
 
 
 def union_relaxed(frames) -> DataFrame:
-    """Union by column name; absent columns become null; type clashes widen to text.
+    """Union by column name; absent columns become null; numbers widen to a common type, other clashes to text.
 
     Columns are matched by name, so frames whose week columns come in a
-    different order line up correctly. Any column that is text in one frame
-    is cast to text in all of them, which is the only widening that never
-    fails on export cells.
+    different order line up correctly. Integers widen to the longest of them,
+    and with fractions to double. Any other clash, such as text with numbers,
+    becomes text, which never fails on export cells.
     """
     frames = list(frames)
     if not frames:
@@ -55,6 +55,10 @@ def union_relaxed(frames) -> DataFrame:
             return StringType()
         if len(kinds) == 1:
             return next(iter(kinds))
+        if kinds <= {IntegerType(), LongType()}:
+            return LongType()
+        if all(isinstance(t, NumericType) for t in kinds):
+            return DoubleType()
         return StringType()
 
     aligned = []

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from workhours.session import run_id
 
-VERSION_LEDGER = "batch bigint, path string, committed_at timestamp_ntz"
+VERSION_LEDGER = "batch bigint, path string, committed_at timestamp_ntz, source string"
 
 
 def _ledger(root: str) -> str:
@@ -33,7 +33,7 @@ def ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def current_entry(spark: SparkSession, root: str):
     """(batch, path) of the current version, or None before the first commit."""
-    rows = ledger(spark, root).orderBy(F.col("batch").desc(), F.col("committed_at").desc()).limit(1).collect()
+    rows = ledger(spark, root).orderBy(F.col("committed_at").desc(), F.col("batch").desc()).limit(1).collect()
     return (rows[0]["batch"], rows[0]["path"]) if rows else None
 
 
@@ -43,16 +43,17 @@ def current(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(entry[1]) if entry else None
 
 
-def committed(spark: SparkSession, root: str, batch: int) -> bool:
-    entry = current_entry(spark, root)
-    return entry is not None and entry[0] >= batch
+def committed(spark: SparkSession, root: str, batch: int, source: str = "") -> bool:
+    """Whether the table holds ``batch`` of ``source``; every source numbers its own batches."""
+    same = F.coalesce("source", F.lit("")) == source
+    return not ledger(spark, root).where(same & (F.col("batch") >= batch)).isEmpty()
 
 
-def commit(df: DataFrame, root: str, batch: int) -> DataFrame:
-    """Write ``df`` as the version holding ``batch`` and make it current."""
+def commit(df: DataFrame, root: str, batch: int, source: str = "") -> DataFrame:
+    """Write ``df`` as the version holding ``batch`` of ``source`` and make it current."""
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/version={run_id()}"
     df.write.mode("errorifexists").parquet(path)
-    entry = spark.createDataFrame([(int(batch), path, datetime.now(timezone.utc).replace(tzinfo=None))], VERSION_LEDGER)
+    entry = spark.createDataFrame([(int(batch), path, datetime.now(timezone.utc).replace(tzinfo=None), source)], VERSION_LEDGER)
     entry.coalesce(1).write.mode("append").parquet(_ledger(root))
     return spark.read.parquet(path)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from workhours.session import run_id, warehouse_root
+from workhours.sinks import versions
 
 DEFAULT_NAMESPACE = "default"
 
@@ -31,7 +32,12 @@ def point_table(spark: SparkSession, name: str, layer: str | None, path: str) ->
     ns = layer_namespace(layer)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}`")
     full = table_name(name, layer)
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    if spark.catalog.tableExists(f"{ns}.{name}"):
+        if spark.table(full).schema == spark.read.parquet(path).schema:  # one statement: readers never miss the table
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(full)
+            return spark.table(full)
+        spark.sql(f"DROP TABLE {full}")
     spark.catalog.createTable(f"{ns}.{name}", path=path, source="parquet")
     return spark.table(full)
 
@@ -45,18 +51,15 @@ def materialize_table(df: DataFrame, name: str, layer: str | None = None, root:
     return point_table(spark, name, layer, path)
 
 
-def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a model to SQL under ``name`` without storing it."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def sink_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` by ``df`` and return it; :func:`read_parquet_sink` reads it later.
 
+    The table is kept as versions of which only the newest counts, so readers
+    see the old copy or the new one, and nothing under ``path`` is deleted.
+    """
+    return versions.commit(df, path, 0)
 
-def sink_parquet(df: DataFrame, path: str) -> str:
-    """Write ``df`` as the newest Parquet version under ``path`` and return that version's folder.
 
-    Readers take the newest version, which replaces the earlier ones for
-    them; nothing already under ``path`` is deleted.
-    """
-    target = f"{path.rstrip('/')}/version={run_id()}"
-    df.write.mode("errorifexists").parquet(target)
-    return target
+def read_parquet_sink(spark: SparkSession, path: str) -> DataFrame | None:
+    """What :func:`sink_parquet` last wrote to ``path``, or None."""
+    return versions.current(spark, path)
