@@ -83,8 +83,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id is not in the one-column table ``dropped``."""
-    gone = dropped.toDF("dropped_id").where(F.col("dropped_id").isNotNull())
+    """The rows of ``docs``, with all their columns, whose id is not in the one-column table ``dropped``.
+
+    The dropped ids grow with the corpus, so both sides are dealt out by id; hashing the ids spares sorting texts.
+    """
+    gone = dropped.toDF("dropped_id").where(F.col("dropped_id").isNotNull()).hint("shuffle_hash")
     return docs.join(gone, docs[id_col] == gone["dropped_id"], "left_anti")
 
 
