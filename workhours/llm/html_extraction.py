@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from workhours.llm.batches import map_arrow
 from workhours.llm.expressions import text_or_empty
 from workhours.llm.html_tree import main_text, parse, signatures
+from workhours.llm.stored import stored
 
 MIN_PAGES = 5  # a template recurs on so many pages of a host at least,
 MIN_SHARE = 0.1  # and on this share of them
@@ -72,5 +73,8 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
         text_or_empty(F.col(html_col)).alias("html"),
         host(F.col(url_col)).alias("host"),
     )
-    joined = rows.join(site_templates(rows), "host", "left").select("page_id", "url", "html", "templates")
+    # Joined from a table, Spark knows the templates' size: few are sent to the pages, and with many, a host that has
+    # a large share of all pages is split over several tasks.
+    templates = stored(site_templates(rows), "site_templates")
+    joined = rows.join(templates, "host", "left").select("page_id", "url", "html", "templates")
     return map_arrow(joined, run, "page_id long, url string, text string, n_chars long")
