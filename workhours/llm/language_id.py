@@ -21,7 +21,9 @@ from workhours.llm.batches import id_and_text, map_arrow
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
-SAMPLE_PER_LANGUAGE = 1500  # labelled texts that are learned from, at most
+# Labelled texts that are learned from, at most. Up to this number, Spark cuts each language's ranks before it
+# shuffles them, so a language that most texts have doesn't fill one task.
+SAMPLE_PER_LANGUAGE = 1000
 EPOCHS = 12
 UNDETERMINED = "und"
 

@@ -99,8 +99,13 @@ class _Links:
             self.parent = up
 
     def within(self, run_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Links between entries of one list; ``run_end`` has the end of each entry's list."""
+        """Links between entries of one list; ``run_end`` has the end of each entry's list.
+
+        A list whose entries are all connected is done, so that many copies with small changes take few steps.
+        """
         links: list[tuple[int, int]] = []
+        starts = np.flatnonzero(np.diff(run_end, prepend=-1))
+        lengths = np.diff(starts, append=len(run_end))
         at = np.arange(len(self.prints))
         step = 1
         while len(at := at[at + step < run_end[at]]):
@@ -116,6 +121,8 @@ class _Links:
                     links.append((i, i + step))
             if near.any():
                 self._flatten()
+                open_lists = np.minimum.reduceat(self.parent, starts) != np.maximum.reduceat(self.parent, starts)
+                at = at[np.repeat(open_lists, lengths)[at]]
             step += 1
         found = np.array(links, dtype=np.int64).reshape(-1, 2)
         return self.prints[found[:, 0]], self.prints[found[:, 1]]
