@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from datetime import date, timedelta
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from workhours import jobs
 from workhours.plans import reports
+from workhours.sinks.warehouse import scratch_table
 
 
 def test_distinct_employee_estimates_within_five_percent(spark, data_dir):
@@ -62,14 +65,30 @@ def test_audit_sample_is_repeatable_and_near_two_percent(spark, data_dir):
 
 
 def test_forecast_beats_the_overall_rate_on_held_out_weeks(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
-    mart = jobs._mart(spark, root).filter(F.col("employee_id").isNotNull())
-    last = mart.groupBy("employee_id").agg(F.max("week_date").alias("last"))
-    held = mart.join(last, "employee_id").filter(F.col("week_date") == F.col("last"))
-    train = mart.join(last, "employee_id").filter(F.col("week_date") < F.col("last")).drop("last")
-    pred = {r["employee_id"]: r["p_noncompliant"] for r in reports.noncompliance_forecast(train).collect()}
-    rows = held.collect()
-    base = sum(1 for r in train.collect() if r["is_compliant"] < 2) / train.count()
-    brier = sum((pred.get(r["employee_id"], base) - (r["is_compliant"] < 2)) ** 2 for r in rows) / len(rows)
-    brier_base = sum((base - (r["is_compliant"] < 2)) ** 2 for r in rows) / len(rows)
-    assert brier <= brier_base
+    mart = jobs._mart(spark, f"{data_dir}/sf0.01").filter(F.col("employee_id").isNotNull())
+    latest_first = Window.partitionBy("employee_id").orderBy(F.desc("week_date"))
+    mart = scratch_table(mart.withColumn("back", F.row_number().over(latest_first)), "forecast_test")
+    rows = mart.select("employee_id", "back", (F.col("is_compliant") < 2).alias("bad")).collect()
+    forecast = overall = 0.0
+    # Each of the last four weeks is forecast from the weeks before it; a single one has too few employees to tell.
+    for back in (1, 2, 3, 4):
+        pred = {r["employee_id"]: r["p_noncompliant"] for r in reports.noncompliance_forecast(mart.filter(F.col("back") > back)).collect()}
+        before = [r["bad"] for r in rows if r["back"] > back]
+        base = sum(before) / len(before)
+        held = [r for r in rows if r["back"] == back and r["employee_id"] in pred]
+        forecast += sum((pred[r["employee_id"]] - r["bad"]) ** 2 for r in held)
+        overall += sum((base - r["bad"]) ** 2 for r in held)
+        assert len({round(p, 6) for p in pred.values()}) > 3
+    assert forecast < overall
+
+
+def test_forecast_follows_the_employee(spark):
+    # Made-up employees: half always book right, half never do, and one has a single week.
+    rows = [(f"{e:03}", date(2026, 1, 5) + timedelta(weeks=w), 2 * (e % 2)) for e in range(40) for w in range(12)]
+    mart = spark.createDataFrame([*rows, ("single", date(2026, 1, 5), 1)], "employee_id string, week_date date, is_compliant int")
+    got = {r["employee_id"]: r for r in reports.noncompliance_forecast(mart).collect()}
+    assert len(got) == 41
+    assert all(got[f"{e:03}"]["p_noncompliant"] < 0.2 for e in range(1, 40, 2))
+    assert all(got[f"{e:03}"]["p_noncompliant"] > 0.8 for e in range(0, 40, 2))
+    assert got["single"]["next_week"] == date(2026, 1, 12) and 0 < got["single"]["p_noncompliant"] < 1
+    assert reports.noncompliance_forecast(mart.limit(0)).count() == 0

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from workhours.operators.scoring import Policy
 from workhours.plans import diagnostics, history, models, pipeline, quality, reports
-from workhours.session import checkpoint_root
-from workhours.sinks.warehouse import materialize_table
+from workhours.sinks.warehouse import materialize_table, scratch_table
 from workhours.sources import tables
 
 
@@ -106,8 +105,7 @@ def _mart_and_latest(spark: SparkSession, root: str):
     Both read the entries, so they are deduplicated once and written to the
     session's checkpoint folder instead of being deduplicated twice.
     """
-    checkpoint_root(spark)
-    entries = _entries(spark, root).checkpoint(eager=True)
+    entries = scratch_table(_entries(spark, root), "entries")
     fact = models.fact_timesheet(entries, tables.project_codes(spark, root), tables.task_codes(spark, root))
     return models.compliance(fact), models.dim_employees_latest(entries)
 

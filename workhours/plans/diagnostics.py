@@ -24,13 +24,17 @@ def unparseable_hours_cells(candidates: DataFrame) -> DataFrame:
 
 
 def duplicate_entry_keys(candidates: DataFrame) -> DataFrame:
-    """Entry keys carried by more than one candidate, with their ingest times and distinct hours."""
+    """Entry keys carried by more than one candidate, with their ingest times and distinct hours.
+
+    A key's ingest times and hours are few, so sets of them are merged on the
+    map side; two distinct counts would shuffle every candidate twice.
+    """
     return (
         candidates.groupBy(*ENTRY_KEY)
         .agg(
             F.count(F.lit(1)).alias("candidates"),
-            F.count_distinct("ingested_at").alias("ingests"),
-            F.count_distinct("hours").alias("hour_values"),
+            F.size(F.collect_set("ingested_at")).cast("bigint").alias("ingests"),
+            F.size(F.collect_set("hours")).cast("bigint").alias("hour_values"),
         )
         .filter(F.col("candidates") > 1)
     )

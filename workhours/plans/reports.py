@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from workhours.functions.columns import flag
 from workhours.operators.joins import bounded_broadcast
 from workhours.operators.scoring import Policy, rule_flags, score
-from workhours.session import checkpoint_root
+from workhours.sinks.warehouse import scratch_table
 
 TEAM_COLUMNS = ("manager_name", "cost_center")
 
@@ -438,81 +438,99 @@ def weekly_hours_outliers(mart: DataFrame, k: float = 3.0, flat_limit: float = 8
     return with_mad.filter(outlier).select("employee_id", "week_date", "total_hours", "median_hours", "mad")
 
 
-# Prior strengths tried when fitting the forecast; None means the overall share alone.
+# How many weeks of an employee's own history the rate of similar weeks counts for; None means that rate alone.
 FORECAST_STRENGTHS = (0.5, 1.0, 2.0, 5.0, 10.0, 20.0, 50.0, 100.0, None)
+RECENT_WEEKS = 4
+SIMILAR_WEEKS_PRIOR = 50.0  # weeks that the overall rate counts for in the rate of similar weeks
+
+
+def _rates_of_similar_weeks(counts, weeks: str, bad: str) -> Column:
+    """The share of weeks followed by one below 2, by the week's score and the recent weeks below 2."""
+    total = sum(r[weeks] for r in counts)
+    overall = (sum(r[bad] or 0 for r in counts) + 1) / (total + 2)
+    rate = F.lit(overall)
+    for r in counts:
+        similar = F.col("score").eqNullSafe(F.lit(r["score"])) & (F.col("recent_bad") == r["recent_bad"])
+        share = ((r[bad] or 0) + SIMILAR_WEEKS_PRIOR * overall) / (r[weeks] + SIMILAR_WEEKS_PRIOR)
+        rate = F.when(similar, F.lit(share)).otherwise(rate)
+    return rate
 
 
 def noncompliance_forecast(mart: DataFrame, strengths=FORECAST_STRENGTHS) -> DataFrame:
-    """Chance that each employee's next week scores 0 or 1, by shrinkage tuned on past weeks.
-
-    Each employee's share of weeks scoring below 2 is pulled towards the
-    overall share: p = (bad weeks + m * prior) / (weeks + m). The strength m is
-    chosen by replaying the forecast one week back: every employee's latest
-    week is predicted from the weeks before it, and a strength is taken only
-    if its Brier score beats the overall share alone by more than one
-    standard error; otherwise every employee gets the overall share. All
-    strengths are scored in one aggregate; only the scores reach the driver.
+    """Chance that each employee's next week scores 0 or 1, from the latest weeks and the whole history.
+
+    Weeks are similar when they have the same score and as many of the last
+    four weeks scored below 2. The share of similar weeks, over all employees,
+    that were followed by a week below 2 is combined with the employee's own
+    share: p = (bad weeks + m * rate) / (weeks + m). The strength m is the one
+    that best predicts every employee's latest week from the weeks before it;
+    the rates it is tuned with leave the latest weeks out. Only the counts of
+    similar weeks, at most 20 rows, and the strengths' scores reach the driver.
     """
-    # Undated rows are left out inside the aggregate rather than by a filter on
-    # the week, which would be pushed into the cell extraction under the mart.
+    # Undated rows are left out after the window: a filter on the week below it
+    # would be pushed into the cell extraction under the mart.
     dated = F.col("week_date").isNotNull()
     rows = mart.filter(F.col("employee_id").isNotNull()).select(
         "employee_id",
         "week_date",
-        F.when(dated, flag(F.col("is_compliant") < 2)).alias("y"),
-        F.when(dated, flag(F.col("is_compliant") == 0)).alias("z"),
-    )
-    last = F.max("week_date").over(Window.partitionBy("employee_id"))
-    marked = rows.withColumn("_last", F.col("week_date") == last)
-    per = marked.groupBy("employee_id").agg(
-        F.max("week_date").alias("last_week"),
-        F.count("y").alias("weeks_observed"),
-        F.sum("y").alias("bad_weeks"),
-        F.sum("z").alias("zero_weeks"),
-        F.sum(F.when(F.col("_last"), F.col("y"))).alias("y_last"),
-    ).filter(F.col("weeks_observed") > 0)
-    # One row per employee, read by the two fitting aggregates and the result:
-    # written once to the checkpoint folder instead of recomputing the mart three times.
-    checkpoint_root(mart.sparkSession)
-    per = per.checkpoint(eager=True)
-    before_n = F.col("weeks_observed") - 1
-    before_bad = F.col("bad_weeks") - F.col("y_last")
-    prior_row = per.agg((F.sum("bad_weeks") / F.sum("weeks_observed")).alias("p")).first()
-    prior = float(prior_row["p"]) if prior_row["p"] is not None else 0.5
-
-    def shrunk(bad, n, m):
-        return F.lit(prior) if m is None else (bad + F.lit(m * prior)) / (n + F.lit(m))
-
-    # Paired score differences against the overall share: a strength is taken only
-    # when it beats the overall share by more than one standard error (1-SE rule).
-    base_err = F.pow(F.lit(prior) - F.col("y_last"), 2)
-    diffs = []
-    for i, m in enumerate(strengths):
-        d = F.pow(shrunk(before_bad, before_n, m) - F.col("y_last"), 2) - base_err
-        diffs += [F.avg(d).alias(f"d{i}"), F.stddev_samp(d).alias(f"e{i}")]
-    scores = per.filter(before_n > 0).agg(F.count(F.lit(1)).alias("n"), *diffs).first()
-    n = scores["n"] or 0
-    best = len(strengths) - 1 if strengths[-1] is None else None
-    best_gain = 0.0
-    for i, m in enumerate(strengths):
-        d, e = scores[f"d{i}"], scores[f"e{i}"]
-        if m is None or d is None or n < 2:
-            continue
-        if d + (e or 0.0) / n**0.5 < best_gain:
-            best, best_gain = i, d + (e or 0.0) / n**0.5
-    if best is None:
-        best = 0
-    p = shrunk(F.col("bad_weeks"), F.col("weeks_observed"), strengths[best])
-    return per.select(
+        F.when(dated, F.col("is_compliant")).alias("score"),
+        F.when(dated, flag(F.col("is_compliant") < 2)).alias("bad"),
+        F.when(dated, flag(F.col("is_compliant") == 0)).alias("zero"),
+    )
+    order = Window.partitionBy("employee_id").orderBy("week_date")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = rows.select(
         "employee_id",
-        "last_week",
-        F.date_add("last_week", 7).alias("next_week"),
-        "weeks_observed",
-        (F.col("bad_weeks") / F.col("weeks_observed")).cast("double").alias("history_rate"),
-        p.cast("double").alias("p_noncompliant"),
-        (F.col("zero_weeks") / F.col("weeks_observed")).cast("double").alias("zero_share"),
-        (p >= 0.5).alias("predicted_noncompliant"),
-        F.lit(strengths[best]).cast("double").alias("prior_strength"),
+        "week_date",
+        "score",
+        F.sum("bad").over(order.rowsBetween(1 - RECENT_WEEKS, Window.currentRow)).alias("recent_bad"),
+        F.count("bad").over(so_far).alias("weeks"),
+        F.sum("bad").over(so_far).alias("bad_weeks"),
+        F.sum("zero").over(so_far).alias("zero_weeks"),
+        F.lead("bad").over(order).alias("next_bad"),
+        F.lead("bad", 2).over(order).isNull().alias("next_is_latest"),
+    ).filter(dated)
+    states = scratch_table(states, "forecast_states")
+
+    earlier = ~F.col("next_is_latest")
+    counts = (
+        states.filter(F.col("next_bad").isNotNull())
+        .groupBy("score", "recent_bad")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("next_bad").alias("bad"),
+            F.count_if(earlier).alias("n_earlier"),
+            F.sum(F.when(earlier, F.col("next_bad"))).alias("bad_earlier"),
+        )
+        .orderBy("score", "recent_bad")
+        .collect()
+    )
+
+    def chance(rate: Column, m: float | None) -> Column:
+        return rate if m is None else (F.col("bad_weeks") + m * rate) / (F.col("weeks") + F.lit(m))
+
+    latest = states.filter(F.col("next_is_latest") & F.col("next_bad").isNotNull())
+    latest = latest.withColumn("rate", _rates_of_similar_weeks(counts, "n_earlier", "bad_earlier"))
+    errors = latest.agg(*[F.avg(F.pow(chance(F.col("rate"), m) - F.col("next_bad"), 2)) for m in strengths]).first()
+    strength = strengths[-1] if errors[0] is None else strengths[min(range(len(strengths)), key=lambda i: errors[i])]
+
+    p = F.col("p_noncompliant")
+    return (
+        states.filter(F.col("next_bad").isNull())
+        .withColumn("rate", _rates_of_similar_weeks(counts, "n", "bad"))
+        .withColumn("p_noncompliant", chance(F.col("rate"), strength).cast("double"))
+        .select(
+            "employee_id",
+            F.col("week_date").alias("last_week"),
+            F.date_add("week_date", 7).alias("next_week"),
+            F.col("weeks").alias("weeks_observed"),
+            F.col("score").alias("last_score"),
+            (F.col("bad_weeks") / F.col("weeks")).cast("double").alias("history_rate"),
+            "p_noncompliant",
+            (F.col("zero_weeks") / F.col("weeks")).cast("double").alias("zero_share"),
+            (p >= 0.5).alias("predicted_noncompliant"),
+            F.lit(strength).cast("double").alias("prior_strength"),
+        )
     )
 
 
@@ -535,19 +553,30 @@ def dim_employee_conflicts(dim: DataFrame) -> DataFrame:
 
 
 def orphan_codes(fact: DataFrame, projects: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Project and task codes in the fact table that no lookup row carries, with their hours."""
+    """Project and task codes in the fact table that no lookup row carries, with their hours.
+
+    Both kinds are marked in one pass over the fact table, and only rows with an orphan go on.
+    """
+
+    def mark(rows: DataFrame, lookup: DataFrame, code: str) -> DataFrame:
+        known = lookup.select(code).distinct().withColumn(f"{code}_known", F.lit(True))
+        return rows.join(bounded_broadcast(known), on=code, how="left")
 
-    def orphans(kind: str, col: str, lookup: DataFrame, lookup_col: str) -> DataFrame:
-        keys = bounded_broadcast(lookup.select(F.col(lookup_col).alias(col)).distinct())
-        missing = fact.filter(F.col(col).isNotNull()).join(keys, on=col, how="left_anti")
-        return missing.groupBy(F.col(col).alias("code")).agg(
+    def orphan(kind: str, code: str) -> Column:
+        unknown = F.col(code).isNotNull() & F.col(f"{code}_known").isNull()
+        return F.when(unknown, F.struct(F.lit(kind).alias("kind"), F.col(code).alias("code")))
+
+    rows = fact.select("project_code", "task_code", "hours", "employee_id")
+    marked = mark(mark(rows, projects, "project_code"), tasks, "task_code")
+    found = F.array_compact(F.array(orphan("project", "project_code"), orphan("task", "task_code")))
+    return (
+        marked.select("hours", "employee_id", F.inline(found))
+        .groupBy("kind", "code")
+        .agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum("hours").alias("hours"),
             F.count_distinct("employee_id").alias("employees"),
-        ).select(F.lit(kind).alias("kind"), "code", "rows", "hours", "employees")
-
-    return orphans("project", "project_code", projects, "project_code").unionByName(
-        orphans("task", "task_code", tasks, "task_code")
+        )
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workhours.session import run_id, warehouse_root
+from workhours.session import run_id, scratch_folder, warehouse_root
 from workhours.sinks import versions
 
 DEFAULT_NAMESPACE = "default"
@@ -51,6 +51,17 @@ def materialize_table(df: DataFrame, name: str, layer: str | None = None, root:
     return point_table(spark, name, layer, path)
 
 
+def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once below the session's checkpoint folder and read back.
+
+    For tables that several later steps read: they read only the columns they
+    need, and a lost executor doesn't cost the steps before the write.
+    """
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def sink_parquet(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` by ``df`` and return it; :func:`read_parquet_sink` reads it later.
 
