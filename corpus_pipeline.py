@@ -25,9 +25,12 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that score low for quality. A fifth of the labels is never learned from, to measure with."""
+    """Drop documents that score low for quality. A fifth of the labels is never learned from, to measure with.
+
+    The model learns from all documents in ``sf_dir``, as ``docs`` has hardly any bad ones left to learn from.
+    """
     labels = read_table(spark, sf_dir, "labels").where(id_bucket(F.col("doc_id"), 5) != 0)
-    return rule_ensemble.keep_good(docs, rule_ensemble.fit(docs, labels))
+    return rule_ensemble.keep_good(docs, rule_ensemble.fit(read_table(spark, sf_dir, "documents"), labels))
 
 
 def exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
