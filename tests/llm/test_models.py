@@ -148,6 +148,14 @@ def test_templates_go_and_articles_stay(spark):
     assert (found[20].text, found[21].text, found[22].text) == ("", "", "cut off")
 
 
+def test_wrappers_named_like_page_parts_keep_their_text(spark):
+    side = "<div class='sidebar'><p>Aside</p></div>"
+    body = "<div id='page' class='has-sidebar'><div class='content-sidebar-wrap'><p>The long text of page {}</p></div>{}</div>"
+    rows = [page(k, body.format(k, side)) for k in range(9)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_extraction.extract(pages).collect()} == {k: f"The long text of page {k}" for k in range(9)}
+
+
 def test_page_texts_equal_the_article_markup(spark, data_dir):
     from html import unescape
 
