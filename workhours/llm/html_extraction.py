@@ -45,12 +45,10 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
     # The page itself counts under a null signature, so that one pass gives the pages of a host as well.
     counted = each.select("host", F.explode(F.array_append("found", F.lit(None).cast("long"))).alias("signature"))
     counted = counted.groupBy("host", "signature").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    known = F.when(F.col("signature").isNotNull(), F.struct("n", "signature"))
-    hosts = counted.groupBy("host").agg(
-        F.max(F.when(F.col("signature").isNull(), F.col("n"))).alias("pages"), F.collect_list(known).alias("found")
-    )
-    many = F.filter("found", lambda x: x["n"] >= min_share * F.col("pages"))
-    return hosts.select("host", F.transform(many, lambda x: x["signature"]).alias("templates"))
+    counted = stored(counted, "signature_counts")
+    sizes = counted.where("signature is null").select("host", F.col("n").alias("pages"))
+    many = counted.where("signature is not null").join(sizes, "host").where(F.col("n") >= min_share * F.col("pages"))
+    return many.groupBy("host").agg(F.collect_list("signature").alias("templates"))
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
