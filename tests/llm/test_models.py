@@ -156,6 +156,13 @@ def test_wrappers_named_like_page_parts_keep_their_text(spark):
     assert {r.page_id: r.text for r in html_extraction.extract(pages).collect()} == {k: f"The long text of page {k}" for k in range(9)}
 
 
+def test_templates_of_a_section_go(spark):
+    body = "<div><p>Notice of section {}</p></div><div><p>Text {}</p></div>"
+    rows = [(k, f"https://site.example/s{k % 12}/{k}", body.format(k % 12, k)) for k in range(72)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_extraction.extract(pages).collect()} == {k: f"Text {k}" for k in range(72)}
+
+
 def test_page_texts_equal_the_article_markup(spark, data_dir):
     from html import unescape
 

@@ -1,7 +1,8 @@
 """Main text of web pages, by removing the templates of their sites.
 
 Pages of a site share menus, headers, footers and notices. The hash of every element's subtree is counted over
-the pages of its host; subtrees that recur on many of them are template and are deleted. Menus and other parts
+the pages of its host, and over those in the same first folder, as sections of a site have templates of their own;
+subtrees that recur on many pages of either are template and are deleted. Menus and other parts
 around an article are compared by their shape, as their words may differ from page to page. Articles' own text
 stays even if many pages repeat it.
 """
@@ -19,7 +20,7 @@ from workhours.llm.expressions import text_or_empty
 from workhours.llm.html_tree import main_text, parse, signatures
 from workhours.llm.stored import stored
 
-MIN_PAGES = 5  # a template recurs on so many pages of a host at least,
+MIN_PAGES = 5  # a template recurs on so many pages of a host or folder at least,
 MIN_SHARE = 0.1  # and on this share of them
 
 
@@ -29,26 +30,34 @@ def host(url: Column) -> Column:
     return F.lower(F.coalesce(found, F.lit("")))
 
 
+def folder(url: Column) -> Column:
+    """The host in a URL with the first folder of its path; null if the page lies in no folder."""
+    found = F.regexp_extract(url.cast("string"), r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*(/[^/?#]+)/", 1)
+    return F.when(found != "", F.concat(host(url), found))
+
+
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Per host, the signatures of its template subtrees, from ``pages`` (host, html).
+    """Per site, the signatures of its template subtrees, from ``pages`` (host, folder, html).
 
-    Signatures are counted on the map side first. A host has at most 1 / ``min_share`` times as many templates as
-    a page has elements, whatever its size.
+    A site is a host or a folder of one. Signatures are counted on the map side first, and only those with the needed
+    share are put into a list. A site has at most 1 / ``min_share`` times as many templates as a page has elements,
+    whatever its size.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [sorted(signatures(parse(html.as_py()))) for html in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["host", "found"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["sites", "found"])
 
-    each = map_arrow(pages.select("host", "html"), run, "host string, found array<long>")
-    # The page itself counts under a null signature, so that one pass gives the pages of a host as well.
-    counted = each.select("host", F.explode(F.array_append("found", F.lit(None).cast("long"))).alias("signature"))
-    counted = counted.groupBy("host", "signature").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    counted = stored(counted, "signature_counts")
-    sizes = counted.where("signature is null").select("host", F.col("n").alias("pages"))
-    many = counted.where("signature is not null").join(sizes, "host").where(F.col("n") >= min_share * F.col("pages"))
-    return many.groupBy("host").agg(F.collect_list("signature").alias("templates"))
+    sites = F.array_compact(F.array("host", "folder")).alias("sites")
+    each = map_arrow(pages.select(sites, "html"), run, "sites array<string>, found array<long>")
+    # The page itself counts under a null signature, so that one pass gives the pages of a site as well.
+    each = each.select("sites", F.explode(F.array_append("found", F.lit(None).cast("long"))).alias("signature"))
+    counted = each.select(F.explode("sites").alias("site"), "signature").groupBy("site", "signature").agg(F.count("*").alias("n"))
+    counted = stored(counted.where(F.col("n") >= min_pages), "signature_counts")
+    sizes = counted.where("signature is null").select("site", F.col("n").alias("pages"))
+    many = counted.where("signature is not null").join(sizes, "site").where(F.col("n") >= min_share * F.col("pages"))
+    return many.groupBy("site").agg(F.collect_list("signature").alias("templates"))
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -60,7 +69,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            templates = (set(t.as_py() or ()) for t in batch.column(3))
+            templates = ({*(a.as_py() or ()), *(b.as_py() or ())} for a, b in zip(batch.column(3), batch.column(4)))
             texts = [main_text(parse(html.as_py()), t) for html, t in zip(batch.column(2), templates)]
             columns = [*batch.columns[:2], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
@@ -70,9 +79,12 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
         F.col(url_col).cast("string").alias("url"),
         text_or_empty(F.col(html_col)).alias("html"),
         host(F.col(url_col)).alias("host"),
+        folder(F.col(url_col)).alias("folder"),
     )
     # Joined from a table, Spark knows the templates' size: few are sent to the pages, and with many, a host that has
     # a large share of all pages is split over several tasks.
     templates = stored(site_templates(rows), "site_templates")
-    joined = rows.join(templates, "host", "left").select("page_id", "url", "html", "templates")
+    for site in ("host", "folder"):
+        rows = rows.join(templates.toDF(site, f"{site}_templates"), site, "left")
+    joined = rows.select("page_id", "url", "html", "host_templates", "folder_templates")
     return map_arrow(joined, run, "page_id long, url string, text string, n_chars long")
