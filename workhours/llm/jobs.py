@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workhours.llm import exact_dedup, html_extraction, language_id, language_model, packing, pieces, quality_rules, rule_ensemble, simhash, token_files
+from workhours.llm import exact_dedup, html_extraction, language_id, language_model, packing, pieces, quality_rules, repeated_passages, rule_ensemble, simhash, token_files
 from workhours.llm.expressions import id_bucket
 from workhours.llm.tokens import default_tokenizer
 from workhours.session import scratch_folder
@@ -74,3 +74,8 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return html_extraction.extract(read_table(spark, root, "pages"))
+
+
+def passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one has."""
+    return repeated_passages.remove_repeats(read_table(spark, root, "documents"), with_text=False)
