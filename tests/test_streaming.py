@@ -9,7 +9,7 @@ import golden
 from support import assert_same_rows, spark_rows
 
 from workhours.plans import models
-from workhours.sinks import versions
+from workhours.sinks.keyed import KeyedTable
 from workhours.sources.exports import scan_exports
 from workhours.streaming import exports as stream
 
@@ -41,8 +41,8 @@ def test_restart_applies_new_files_once(spark, scratch):
     rows = scan_exports(spark, exports_root)
     want_clean = models.clean_timesheet(models.stg_timesheets(rows))
     want_mart = models.compliance(models.fact_timesheet(want_clean, projects, tasks))
-    assert_same_rows(spark_rows(versions.current(spark, f"{work}/clean")), spark_rows(want_clean), "clean")
-    assert_same_rows(spark_rows(versions.current(spark, f"{work}/mart")), spark_rows(want_mart), "mart")
+    assert_same_rows(spark_rows(KeyedTable(spark, f"{work}/clean").read()), spark_rows(want_clean), "clean")
+    assert_same_rows(spark_rows(KeyedTable(spark, f"{work}/mart").read()), spark_rows(want_mart), "mart")
 
 
 def test_refresh_twice_lands_nothing_new_and_gives_the_same_mart(spark, scratch):
@@ -98,7 +98,7 @@ def test_new_checkpoint_and_old_files_lose_nothing(spark, scratch):
     stream.start(spark, exports_root, f"{work}/clean", f"{work}/checkpoint-1", max_files_per_trigger=1).awaitTermination()
     stream.start(spark, exports_root, f"{work}/clean", f"{work}/checkpoint-2").awaitTermination()
     want = models.clean_timesheet(models.stg_timesheets(scan_exports(spark, exports_root)))
-    assert_same_rows(spark_rows(versions.current(spark, f"{work}/clean")), spark_rows(want), "clean")
+    assert_same_rows(spark_rows(KeyedTable(spark, f"{work}/clean").read()), spark_rows(want), "clean")
 
 
 def test_broken_and_oddly_named_files(spark, scratch):
@@ -121,16 +121,18 @@ def test_broken_and_oddly_named_files(spark, scratch):
     assert {(r["Employee ID"], r["5-Jan"], r["12-Jan"]) for r in typed.collect()} == {("00000001", 8, 4), ("00000002", 1, 5)}
 
 
-def test_parquet_sink_replaces_its_table(spark, scratch):
-    from workhours.sinks.warehouse import read_parquet_sink, sink_parquet
-
-    for _ in range(2):
-        sink_parquet(spark.range(3), f"{scratch}/out")
-    assert read_parquet_sink(spark, f"{scratch}/out").count() == 3
-
-
 def test_union_widens_numbers(spark):
     from workhours.operators.reshape import union_relaxed
 
     frames = [spark.sql("select 1 as a, 1 as b, 1 as c"), spark.sql("select 2L as a, 1.5D as b, 'x' as c")]
     assert dict(union_relaxed(frames).dtypes) == {"a": "bigint", "b": "double", "c": "string"}
+
+
+def test_union_finds_common_types(spark):
+    from workhours.operators.reshape import union_relaxed
+
+    first = "select 1.25BD as a, 1.5BD as b, date'2026-01-05' as c, date'2026-01-05' as d, 7Y as e, 1.0BD as f, null as g"
+    second = "select cast(1 as decimal(28,1)) as a, 3000000000L as b, timestamp_ntz'2026-01-05 10:00:00' as c, 'x' as d, 7S as e, 0.5F as f, 2 as g"
+    union = union_relaxed([spark.sql(first), spark.sql(second)])
+    assert dict(union.dtypes) == {"a": "decimal(29,2)", "b": "decimal(20,1)", "c": "timestamp_ntz", "d": "string", "e": "smallint", "f": "double", "g": "int"}
+    assert str(union.first()["a"]) == "1.25" and str(union.first()["c"]) == "2026-01-05 00:00:00"

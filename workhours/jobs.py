@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from workhours.operators.scoring import Policy
-from workhours.plans import diagnostics, history, models, pipeline, quality, reports
+from workhours.plans import corrections, diagnostics, history, models, month_close, pipeline, publication, quality, reports
 from workhours.sinks.warehouse import materialize_table, scratch_table
 from workhours.sources import tables
 
@@ -366,3 +366,68 @@ def reload_lookup_tables(spark: SparkSession, root: str) -> DataFrame:
 def late_submission_share(spark: SparkSession, root: str) -> DataFrame:
     """Per week, the share of employee-weeks whose submitted hours first landed over a week late."""
     return diagnostics.late_submission_share(_candidates(spark, root))
+
+
+def publish_models(spark: SparkSession, root: str, place: str) -> DataFrame:
+    """Publish the six models as Parquet below ``place``, in place of the last edition, and return their totals."""
+    projects, tasks = _lookups(spark, root)
+    entries = scratch_table(_entries(spark, root), "entries")
+    fact = scratch_table(models.fact_timesheet(entries, projects, tasks), "fact")
+    editions = {
+        "clean_timesheet": entries,
+        "clean_project_codes": models.clean_project_codes(projects),
+        "clean_task_codes": models.clean_task_codes(tasks),
+        "fact_timesheet": fact,
+        "dim_employees": models.dim_employees(entries),
+        "compliance": models.compliance(fact),
+    }
+    return publication.publish(editions, place)
+
+
+def _capex_movements(spark: SparkSession, root: str) -> DataFrame:
+    return month_close.capex_movements(tables.export_rows(spark, root), *_lookups(spark, root))
+
+
+def capex_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Corrections of Capex hours to post for months that were closed."""
+    return month_close.capex_restatements(_capex_movements(spark, root))
+
+
+def capex_accrual_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Capex hours that late timesheets are expected to bring, per cost centre and month, as estimated at its close."""
+    return month_close.capex_accrual_estimate(scratch_table(_capex_movements(spark, root), "capex_movements"))
+
+
+def weekly_compliance_trend_by_unit(spark: SparkSession, root: str) -> DataFrame:
+    return reports.weekly_compliance_trend_by_unit(models.marts_by_unit(tables.export_rows(spark, root), *_lookups(spark, root)))
+
+
+def settled_open_weeks(spark: SparkSession, root: str) -> DataFrame:
+    mart, latest = _mart_and_latest(spark, root)
+    return reports.settled_open_weeks(mart, compliance_latest_pull(spark, root), latest)
+
+
+def lookalike_keys(spark: SparkSession, root: str) -> DataFrame:
+    return reports.lookalike_keys(_entries(spark, root), *_lookups(spark, root))
+
+
+def repair_lookups(spark: SparkSession, root: str) -> DataFrame:
+    """Store both lookups repaired, and list the employee-weeks that score differently with them."""
+    projects, tasks = _lookups(spark, root)
+    better_projects = materialize_table(corrections.repaired_projects(projects), "repaired_project_codes", "silver")
+    better_tasks = materialize_table(corrections.repaired_tasks(tasks), "repaired_task_codes", "silver")
+    entries = scratch_table(_entries(spark, root), "entries")
+    before = models.compliance(models.fact_timesheet(entries, projects, tasks))
+    after = models.compliance(models.fact_timesheet(entries, better_projects, better_tasks))
+    return corrections.repaired_scores(before, after)
+
+
+# The pull that the withdrawal job takes back.
+FAULTY_PULL = "2026-07-20"
+
+
+def withdraw_pull(spark: SparkSession, root: str, pull: str = FAULTY_PULL) -> DataFrame:
+    """Take back a pull from all stored models and later rebuilds, and list the employee-weeks that change."""
+    rows, lookups = tables.export_rows(spark, root), _lookups(spark, root)
+    before = scratch_table(models.build_mart(rows, *lookups), "mart_before")
+    return corrections.withdrawal_changes(before, pipeline.withdraw(rows, *lookups, pull, root)["compliance"])

@@ -6,7 +6,21 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, NullType, NumericType, StringType
+from pyspark.sql.types import (
+    ByteType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    NullType,
+    NumericType,
+    ShortType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 
 def unpivot_weeks(
@@ -29,13 +43,40 @@ def unpivot_weeks(
     return casted.unpivot(list(id_columns), week_columns, label, value)
 
 
+# Digits that hold every value of a whole-number type.
+WHOLE_DIGITS = {ByteType(): 3, ShortType(): 5, IntegerType(): 10, LongType(): 19}
+
+
+def common_type(kinds) -> DataType:
+    """The type that holds the values of all ``kinds``.
+
+    Whole numbers widen to the longest of them, decimals to one with enough digits on both sides of the point, and
+    numbers with a float among them to double. Dates with timestamps become timestamps. Any other clash, such as
+    text with numbers, and decimals beyond 38 digits become text, which never fails on export cells.
+    """
+    kinds = {t for t in kinds if not isinstance(t, NullType)}
+    if len(kinds) == 1:
+        return next(iter(kinds))
+    if kinds and kinds <= set(WHOLE_DIGITS):
+        return max(kinds, key=WHOLE_DIGITS.get)
+    if kinds and all(t in WHOLE_DIGITS or isinstance(t, DecimalType) for t in kinds):
+        scale = max(t.scale for t in kinds if isinstance(t, DecimalType))
+        whole = max(WHOLE_DIGITS[t] if t in WHOLE_DIGITS else t.precision - t.scale for t in kinds)
+        return DecimalType(whole + scale, scale) if whole + scale <= 38 else StringType()
+    if kinds and all(isinstance(t, NumericType) for t in kinds):
+        return DoubleType()
+    moments = kinds - {DateType()}
+    if moments and moments <= {TimestampType(), TimestampNTZType()}:
+        return TimestampType() if TimestampType() in moments else TimestampNTZType()
+    return StringType()
+
+
 def union_relaxed(frames) -> DataFrame:
     """Union by column name; absent columns become null; numbers widen to a common type, other clashes to text.
 
     Columns are matched by name, so frames whose week columns come in a
-    different order line up correctly. Integers widen to the longest of them,
-    and with fractions to double. Any other clash, such as text with numbers,
-    becomes text, which never fails on export cells.
+    different order line up correctly. :func:`common_type` says what a column
+    becomes whose type differs.
     """
     frames = list(frames)
     if not frames:
@@ -49,25 +90,13 @@ def union_relaxed(frames) -> DataFrame:
                 order.append(field.name)
             types[field.name].add(field.dataType)
 
-    def target(name):
-        kinds = {t for t in types[name] if not isinstance(t, NullType)}
-        if not kinds:
-            return StringType()
-        if len(kinds) == 1:
-            return next(iter(kinds))
-        if kinds <= {IntegerType(), LongType()}:
-            return LongType()
-        if all(isinstance(t, NumericType) for t in kinds):
-            return DoubleType()
-        return StringType()
-
     aligned = []
     for f in frames:
         present = set(f.columns)
         aligned.append(
             f.select(
                 *[
-                    (F.col(n) if n in present else F.lit(None)).cast(target(n)).alias(n)
+                    (F.col(n) if n in present else F.lit(None)).cast(common_type(types[n])).alias(n)
                     for n in order
                 ]
             )

@@ -162,9 +162,11 @@ def clean_task_codes(bronze: DataFrame) -> DataFrame:
     )
 
 
-def fact_timesheet(entries: DataFrame, projects: DataFrame, tasks: DataFrame) -> DataFrame:
+def fact_timesheet(entries: DataFrame, projects: DataFrame, tasks: DataFrame, keep=()) -> DataFrame:
     """Entries with project name and Capex/Opex class, and hours that count as project hours.
 
+    Columns of the entries named in ``keep`` come last.
+
     Both lookups are broadcast after a size check, so the entries are never
     shuffled here and keep whatever partitioning they had.
     """
@@ -174,7 +176,7 @@ def fact_timesheet(entries: DataFrame, projects: DataFrame, tasks: DataFrame) ->
         F.col("project_name").isNotNull() & (F.col("project_name") != ADMIN_PROJECT_NAME), F.col("hours")
     )
     return joined.select(
-        *[c for c in FACT_COLUMNS if c != "project_hours"], project_hours.alias("project_hours")
+        *[c for c in FACT_COLUMNS if c != "project_hours"], project_hours.alias("project_hours"), *keep
     )
 
 
@@ -239,3 +241,12 @@ def build_mart(
     """Export rows and lookups straight to the compliance mart."""
     entries = clean_timesheet(stg_timesheets(export_rows), hours_scale)
     return compliance(fact_timesheet(entries, projects, tasks), policy)
+
+
+def marts_by_unit(export_rows: DataFrame, projects: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The compliance mart of every business unit, built from the rows of its own files only, with its ``unit``."""
+    staged = stg_timesheets(export_rows, with_source=True)
+    candidates = entry_candidates(staged, lineage=True).select(*CLEAN_COLUMNS, fx.unit("source_file").alias("unit"))
+    entries = keep_preferred(candidates, ["unit", *ENTRY_KEY], entry_preference())
+    fact = fact_timesheet(entries, projects, tasks, keep=("unit",))
+    return apply_rules(weekly_sums(fact, ("unit", "employee_id", "week_date")), keep=("unit",))

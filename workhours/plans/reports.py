@@ -8,6 +8,8 @@ per-team or per-cost-centre figures are computed by partial aggregation.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -618,3 +620,51 @@ def lookup_conflicts(projects: DataFrame, tasks: DataFrame) -> DataFrame:
     return shared.unionByName(disagreements("project_values", projects, "project_code", "project_name")).unionByName(
         disagreements("task_values", tasks, "task_code", "cpx_opx")
     )
+
+
+def weekly_compliance_trend_by_unit(marts: DataFrame) -> DataFrame:
+    """Weekly share of fully compliant employee-weeks per business unit, from every unit's own mart."""
+    counted = marts.groupBy("unit", "week_date").agg(
+        F.count(F.lit(1)).alias("employee_weeks"), F.count_if(F.col("is_compliant") == 2).alias("compliant")
+    )
+    return counted.withColumn("rate", F.col("compliant").cast("double") / F.col("employee_weeks"))
+
+
+def settled_open_weeks(mart: DataFrame, latest_pull: DataFrame, latest: DataFrame) -> DataFrame:
+    """Employee-weeks with open hours in the mart that the newest pull shows as settled, so nobody need be chased."""
+    week = ("employee_id", "week_date")
+    now = latest_pull.where(F.col("has_non_submitted") == 0).select(
+        F.col("employee_id").alias("_id"), F.col("week_date").alias("_week"), F.col("is_compliant").alias("latest_score")
+    )
+    still_open = mart.where(F.col("has_non_submitted") == 1).select(*week, "not_submitted_hours", "created_not_submitted_hours")
+    settled = still_open.join(now, F.col("employee_id").eqNullSafe(F.col("_id")) & F.col("week_date").eqNullSafe(F.col("_week")))
+    named = settled.join(latest.select("employee_id", "manager_name"), "employee_id", "left")
+    return named.select(*week, "manager_name", "not_submitted_hours", "created_not_submitted_hours", "latest_score")
+
+
+def normal_form(value) -> Column:
+    """A key without outer spaces and with A to Z in lower case; all else unchanged."""
+    return F.translate(F.trim(value), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def lookalike_keys(entries: DataFrame, projects: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Employee ids, project codes and task codes that differ only by case or outer spaces from another one.
+
+    All three kinds are counted in one pass over the entries and meet the lookups' codes in one index of keys,
+    grouped by their normal form.
+    """
+    key = lambda kind, column: F.struct(F.lit(kind).alias("kind"), F.col(column).alias("value"))
+    kinds = F.array(key("employee", "employee_id"), key("project", "project_code"), key("task", "task_code"))
+    booked = entries.select("hours", F.inline(kinds)).groupBy("kind", "value").agg(F.count(F.lit(1)).alias("entries"), F.sum("hours").alias("hours"))
+    in_use = booked.withColumn("listed", F.lit(False))
+    listed = lambda kind, df, column: df.select(
+        F.lit(kind).alias("kind"), F.col(column).alias("value"), F.lit(0).cast("bigint").alias("entries"), F.lit(None).cast("decimal(28,2)").alias("hours"), F.lit(True).alias("listed")
+    )
+    every = in_use.unionByName(listed("project", projects, "project_code")).unionByName(listed("task", tasks, "task_code"))
+    keys = every.where(F.col("value").isNotNull()).groupBy("kind", "value").agg(
+        F.sum("entries").alias("entries"), F.sum("hours").cast("decimal(28,2)").alias("hours"), F.bool_or("listed").alias("listed")
+    )
+    alike = Window.partitionBy("kind", "normal_form")  # the few ways in which one key is written
+    found = keys.withColumn("normal_form", normal_form(F.col("value"))).withColumn("spellings", F.count(F.lit(1)).over(alike))
+    in_lookup = F.when(F.col("kind") != "employee", F.col("listed")).alias("in_lookup")
+    return found.where("spellings > 1").select("kind", "value", "normal_form", in_lookup, "entries", "hours")

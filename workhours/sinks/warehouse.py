@@ -1,4 +1,4 @@
-"""Storing models as catalog tables, and plain Parquet writes.
+"""Storing models as catalog tables.
 
 A model is written to a new version folder under its layer, and only after the
 write succeeds is the catalog table pointed at it. A failed or stopped write
@@ -9,9 +9,9 @@ writes another version.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from workhours.session import run_id, scratch_folder, warehouse_root
-from workhours.sinks import versions
 
 DEFAULT_NAMESPACE = "default"
 
@@ -42,13 +42,51 @@ def point_table(spark: SparkSession, name: str, layer: str | None, path: str) ->
     return spark.table(full)
 
 
-def materialize_table(df: DataFrame, name: str, layer: str | None = None, root: str | None = None) -> DataFrame:
-    """Write ``df`` as a new version of table ``layer.name`` and return the stored table."""
-    spark = df.sparkSession
-    base = (root or warehouse_root(spark)).rstrip("/")
+def write_version(df: DataFrame, name: str, layer: str | None = None, root: str | None = None) -> str:
+    """Write ``df`` as a new version of table ``layer.name``, which still shows its old one; returns the folder."""
+    base = (root or warehouse_root(df.sparkSession)).rstrip("/")
     path = f"{base}/{layer_namespace(layer)}.db/{name}/version={run_id()}"
     df.write.mode("errorifexists").parquet(path)
-    return point_table(spark, name, layer, path)
+    return path
+
+
+def materialize_table(df: DataFrame, name: str, layer: str | None = None, root: str | None = None) -> DataFrame:
+    """Write ``df`` as a new version of table ``layer.name`` and return the stored table."""
+    return point_table(df.sparkSession, name, layer, write_version(df, name, layer, root))
+
+
+RELEASES = "release string, tables array<struct<name: string, layer: string, path: string>>, done boolean"
+
+
+def release_tables(spark: SparkSession, versions: list[tuple[str, str | None, str]], root: str) -> None:
+    """Make the written ``versions`` (name, layer, folder) the current ones, all together.
+
+    The whole release is one row of a ledger below ``root``. Before it is written, every table shows its old
+    version. If the run stops after it, while tables are being pointed at their new versions,
+    :func:`finish_release` does the rest.
+    """
+    _note_release(spark, root, run_id(), versions, False)
+    finish_release(spark, root)
+
+
+def _note_release(spark: SparkSession, root: str, release: str, versions: list, done: bool) -> None:
+    row = spark.createDataFrame([(release, versions, done)], RELEASES)
+    row.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/releases")
+
+
+def finish_release(spark: SparkSession, root: str) -> None:
+    """Point all tables at the versions of the last release, unless that was done."""
+    try:
+        releases = spark.read.schema(RELEASES).parquet(f"{root.rstrip('/')}/releases")
+    except Exception as err:  # the ledger folder does not exist before the first release
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return
+        raise
+    last = releases.orderBy(F.desc("release"), F.desc("done")).first()
+    if not last["done"]:
+        for table in last["tables"]:
+            point_table(spark, table["name"], table["layer"], table["path"])
+        _note_release(spark, root, last["release"], last["tables"], True)
 
 
 def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
@@ -60,17 +98,3 @@ def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def sink_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` by ``df`` and return it; :func:`read_parquet_sink` reads it later.
-
-    The table is kept as versions of which only the newest counts, so readers
-    see the old copy or the new one, and nothing under ``path`` is deleted.
-    """
-    return versions.commit(df, path, 0)
-
-
-def read_parquet_sink(spark: SparkSession, path: str) -> DataFrame | None:
-    """What :func:`sink_parquet` last wrote to ``path``, or None."""
-    return versions.current(spark, path)
