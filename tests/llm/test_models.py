@@ -71,6 +71,13 @@ def test_texts_without_letters_have_no_language(spark):
     assert [found[k].lang_pred == "und" for k in (1, 2, 3, 4)] == [True, True, False, False]
 
 
+def test_nothing_to_learn_a_language_from(spark):
+    docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
+    assert language_id.fit(docs) is None and language_id.fit(docs.where("false")) is None
+    assert [tuple(r) for r in language_id.identify(docs, None).collect()] == [(1, "und", 0.0)]
+    assert language_id.identify(docs.where("false"), None).count() == 0
+
+
 def test_network_gradients():
     network = language_id.ByteNetwork.new(["a", "b"], seed=1)
     rows, labels = np.random.default_rng(0).integers(0, 256, (3, language_id.WINDOW)).astype(np.uint8), np.array([0, 1, 1])
@@ -156,6 +163,13 @@ def test_wrappers_named_like_page_parts_keep_their_text(spark):
     assert {r.page_id: r.text for r in html_extraction.extract(pages).collect()} == {k: f"The long text of page {k}" for k in range(9)}
 
 
+def test_long_comments_go_and_titled_wrappers_stay(spark):
+    comments = "<section class='comments'>" + "<div class='comment'><p>A reader's long opinion on this</p></div>" * 10 + "</section>"
+    bodies = [f"<article><h1>T</h1><p>Short.</p>{comments}</article>", f"<div><h1>T</h1><p>Short.</p></div>{comments}", f"<div class='widget'><h1>T</h1><p>Short.</p>{comments}</div>"]
+    pages = spark.createDataFrame([page(k, b) for k, b in enumerate(bodies)], "page_id long, url string, html string")
+    assert [r.text for r in html_extraction.extract(pages).collect()] == ["T\n\nShort."] * 3
+
+
 def test_templates_of_a_section_go(spark):
     body = "<div><p>Notice of section {}</p></div><div><p>Text {}</p></div>"
     rows = [(k, f"https://site.example/s{k % 12}/{k}", body.format(k % 12, k)) for k in range(72)]

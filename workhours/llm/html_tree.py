@@ -35,26 +35,32 @@ AROUND_WORDS = {
     "navigation", "newsletter", "notice", "notices", "pager", "pagination", "popup", "promo", "related", "replies",
     "share", "sharing", "sidebar", "signup", "social", "sponsored", "subscribe", "toolbar", "widget",
 }
-# Names alone don't tell an article's wrapper ("has-sidebar") from a sidebar: one with more than this share of the
-# page's unlinked text is read, unless the site repeats it.
-SMALL_SHARE = 0.3
+# A class name that begins so tells what a wrapper holds ("has-sidebar", "content-sidebar-wrap"), not what it is.
+LAYOUT_WORDS = {"content", "has", "no", "with", "without"}
+
+
+def is_named_around(names: str) -> bool:
+    """Whether one of an element's class names or ids says that it is a part around the article."""
+    words = [re.findall("[a-z]+", name) for name in names.split()]
+    return any(AROUND_WORDS.intersection(w) and w[0] not in LAYOUT_WORDS for w in words)
 
 
 class Element:
     """An element with its content in order: strings and elements."""
 
-    __slots__ = ("tag", "names", "named", "around", "is_main", "has_main", "parts", "exact", "shape", "chars", "linked")
+    __slots__ = ("tag", "names", "named", "around", "is_main", "has_main", "has_title", "parts", "exact", "shape", "chars", "linked")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]) -> None:
         self.tag = tag
         self.names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()
         role = (attributes.get("role") or "").lower()
-        named = bool(AROUND_WORDS.intersection(re.split(r"[^a-z]+", self.names))) and tag not in ("html", "body")
+        named = is_named_around(self.names) and tag not in ("html", "body")
         self.around = tag in AROUND or role in AROUND_ROLES
         self.named = named and not self.around  # around the article by its names only
         self.around |= named
         self.is_main = not self.around and (tag in ("article", "main") or role == "main")
         self.has_main = self.is_main
+        self.has_title = tag == "h1"
         self.parts: list[str | Element] = []
         self.exact = self.shape = self.chars = self.linked = 0
 
@@ -72,6 +78,7 @@ class Element:
                 self.chars += part.chars
                 self.linked += part.linked
                 self.has_main |= part.has_main
+                self.has_title |= part.has_title
         if self.tag == "a":
             self.linked = self.chars
         digest = lambda parts: xxhash.xxh64_intdigest("\0".join(parts).encode("utf-8", "replace")) - (1 << 63)
@@ -83,10 +90,6 @@ class Element:
         """What recurs from page to page: menus and the like keep their shape, others their words as well."""
         return self.shape if self.around and not self.named else self.exact
 
-    @property
-    def unlinked(self) -> int:
-        return self.chars - self.linked
-
 
 class _Builder(HTMLParser):
     def __init__(self) -> None:
@@ -179,8 +182,8 @@ def main_text(root: Element, templates: set[int]) -> str:
     """The article's blocks, with an empty line between them, without subtrees whose signature is in ``templates``.
 
     The article is what ``article`` elements hold, or else the ``main`` element, or else the whole page. Parts that
-    are by their kind not text of an article go on any page, even on sites with too few pages to compare. Those that
-    only their names mark go if they hold a small share of the page's text.
+    are by their kind not text of an article go on any page, even on sites with too few pages to compare, and however
+    long they are. One that only its name marks stays if it holds the page's title.
     """
     blocks: list[str] = []
     line: list[str] = []
@@ -191,9 +194,6 @@ def main_text(root: Element, templates: set[int]) -> str:
         if text:
             blocks.append(text)
 
-    def is_large(element: Element) -> bool:
-        return element.named and element.unlinked > SMALL_SHARE * root.unlinked
-
     wanted = {e.tag for e, _ in _elements(root) if e.is_main}
     scope = "article" if "article" in wanted else "main" if wanted else ""
     waiting: list[tuple[str | Element | None, bool, bool]] = [(root, not scope, False)]
@@ -206,7 +206,7 @@ def main_text(root: Element, templates: set[int]) -> str:
                 line.append(part)
         elif part.tag in SILENT:
             continue
-        elif part.around and (part.tag in ("nav", "footer", "aside") or not part.has_main) and not is_large(part):
+        elif part.around and (part.tag in ("nav", "footer", "aside") or not part.has_main) and not (part.named and part.has_title):
             continue
         elif part.tag == "header" and not inside and not part.has_main:
             continue

@@ -143,10 +143,12 @@ def labelled_sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str,
     return [bytes(r["text"]) for r in rows], [r["lang"] for r in rows]
 
 
-def identify(docs: DataFrame, network: ByteNetwork, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def identify(docs: DataFrame, network: ByteNetwork | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, lang_pred and score, the mean probability of that language.
 
-    Texts that are null or have no letter get ``und`` with score 0. Other columns are ignored.
+    Texts that are null or have no letter get ``und`` with score 0, and so do all texts without a network, as when
+    there was nothing to learn from. Rows that repeat are each answered, an empty table gives no rows, and other
+    columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +159,7 @@ def identify(docs: DataFrame, network: ByteNetwork, id_col: str = "doc_id", text
                 texts = [t if any(map(str.isalpha, t.decode())) else b"" for t in texts]
                 counts = np.array([-(-len(t) // WINDOW) for t in texts])
                 names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-                known = np.flatnonzero(counts)
+                known = np.flatnonzero(counts if network else ())
                 if len(known):
                     found = network.probabilities(np.concatenate([windows(texts[k]) for k in known]))
                     firsts = np.cumsum(counts[known]) - counts[known]
@@ -173,9 +175,7 @@ def identify(docs: DataFrame, network: ByteNetwork, id_col: str = "doc_id", text
 
 def fit(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE
-) -> ByteNetwork:
-    """Train on the labelled rows of ``docs``; raises ValueError if no row has a language."""
+) -> ByteNetwork | None:
+    """Train on the labelled rows of ``docs``; None if no row has a language."""
     texts, languages = labelled_sample(docs, id_col, text_col, lang_col, per_language)
-    if not texts:
-        raise ValueError("no labelled text to learn from")
-    return train(texts, languages)
+    return train(texts, languages) if texts else None
