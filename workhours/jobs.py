@@ -368,12 +368,12 @@ def late_submission_share(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.late_submission_share(_candidates(spark, root))
 
 
-def publish_models(spark: SparkSession, root: str, place: str) -> DataFrame:
-    """Publish the six models as Parquet below ``place``, in place of the last edition, and return their totals."""
+def model_editions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The six models that are published, by name."""
     projects, tasks = _lookups(spark, root)
     entries = scratch_table(_entries(spark, root), "entries")
     fact = scratch_table(models.fact_timesheet(entries, projects, tasks), "fact")
-    editions = {
+    return {
         "clean_timesheet": entries,
         "clean_project_codes": models.clean_project_codes(projects),
         "clean_task_codes": models.clean_task_codes(tasks),
@@ -381,7 +381,11 @@ def publish_models(spark: SparkSession, root: str, place: str) -> DataFrame:
         "dim_employees": models.dim_employees(entries),
         "compliance": models.compliance(fact),
     }
-    return publication.publish(editions, place)
+
+
+def publish_models(spark: SparkSession, root: str, place: str) -> DataFrame:
+    """Publish the six models as Parquet below ``place``, in place of the last edition, and return their totals."""
+    return publication.publish(model_editions(spark, root), place)
 
 
 def _capex_movements(spark: SparkSession, root: str) -> DataFrame:
