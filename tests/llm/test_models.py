@@ -136,6 +136,61 @@ def test_language_model_without_training_texts(spark):
     docs = documents(spark)
     rows = language_model.score_corpus(docs, docs.doc_id < 0).collect()
     assert len(rows) == len(ROWS) and all(r.n_known == 0 and math.isfinite(r.score) for r in rows)
+    assert language_model.score_corpus(docs.where("false"), docs.doc_id > 0).count() == 0
+
+
+def test_continued_texts_say_nothing_about_starts():
+    model = hmm.HiddenMarkov(np.array([1.0, 0.0]), np.array([[0.5, 0.5], [0.25, 0.75]]), np.array([[0.5, 0.5], [0.5, 0.5]]))
+    assert np.allclose(model.resting(), [1 / 3, 2 / 3])
+    found = hmm.expect(model, [np.array([0, 1]), np.array([1])], np.array([True, False]))
+    assert np.allclose(found.start, [1, 0]) and np.allclose(found.emit.sum(axis=0), [1.5 + 1 / 3, 0.5 + 2 / 3])
+
+
+def two_topics(spark):
+    """Texts made up for the test: each topic has two common words and 60 rare ones; the last two texts are unseen."""
+    random = np.random.default_rng(3)
+    draw = lambda topic: " ".join(f"{topic}{random.integers(2)} {topic}rare{random.integers(60)}" for _ in range(40))
+    rows = [(k, draw("ab"[k % 2])) for k in range(100)]
+    pure = " ".join(f"arare{k}" for k in range(40))
+    mixed = " ".join(f"{'ab'[k % 2]}rare{k}" for k in range(40))
+    return spark.createDataFrame([*rows, (100, pure), (101, mixed)], "doc_id long, text string")
+
+
+def test_rare_words_have_states_of_their_own(spark):
+    docs = two_topics(spark)
+    found = {r.doc_id: r for r in language_model.score_corpus(docs, docs.doc_id < 100, common=4).collect()}
+    gains = {k: found[k].score - found[k].base_score for k in (100, 101)}
+    assert gains[100] > gains[101] + 5
+
+
+def test_scores_equal_a_plain_forward_recursion(spark):
+    docs = two_topics(spark).selectExpr("*", "7 as row")
+    texts = docs.selectExpr("monotonically_increasing_id() as row", "doc_id", "doc_id < 100 as train", "cast(text as binary) as text")
+    counts = language_model.word_counts(texts.where("train"))
+    vocabulary = language_model.Vocabulary.of(counts, 100, 4)
+    encoded = language_model.stored(language_model.encode(texts, vocabulary), "encoded_texts")
+    trained = language_model.train(encoded, vocabulary)
+    places = language_model.rare_places(encoded, trained.before).collect()
+    expected = {}
+    for r in places:
+        shares = np.array([r.states >> 8 * k & 255 for k in range(language_model.STATES)]) / 255
+        expected[r.word] = expected.get(r.word, 0) + shares
+    assert np.allclose(sum(expected.values()), trained.found.emit[language_model.RARE], atol=0.1)
+
+    emissions = {w: language_model.rare_emissions(trained, vocabulary, c[None])[0] for w, c in expected.items()}
+    unknown = language_model.rare_emissions(trained, vocabulary, np.zeros((1, language_model.STATES)))[0]
+    assert np.allclose(sum(emissions.values()) + unknown, trained.model.emit[language_model.RARE], rtol=0.02)
+
+    common = {h: trained.model.emit[k] for k, h in enumerate(vocabulary.hashes.tolist())}
+    scores = {r.doc_id: r.score for r in language_model.score_corpus(docs, docs.doc_id < 100, common=4).collect()}
+    for r in docs.collect():
+        state, total = trained.model.start @ np.linalg.inv(trained.model.move), 0.0
+        words = [language_model.word_hash(w) for w in r.text.encode().split()]
+        for emitted in [*({**emissions, **common}[w] for w in words), trained.model.emit[language_model.END]]:
+            state = state @ trained.model.move * emitted
+            total += math.log10(state.sum())
+            state /= state.sum()
+        assert math.isclose(scores[r.doc_id], total, rel_tol=1e-4)
 
 
 def page(k, body):

@@ -20,6 +20,14 @@ class HiddenMarkov:
     move: np.ndarray
     emit: np.ndarray
 
+    def resting(self) -> np.ndarray:
+        """The states' shares far from any start."""
+        return np.linalg.matrix_power(self.move, 1 << 12)[0]
+
+    def with_symbols(self, emit: np.ndarray) -> HiddenMarkov:
+        """The model with further symbols, numbered after its own."""
+        return HiddenMarkov(self.start, self.move, np.concatenate((self.emit, emit)))
+
 
 @dataclass
 class Expectations:
@@ -73,13 +81,20 @@ def likelihoods(model: HiddenMarkov, sequences: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def expect(model: HiddenMarkov, sequences: list[np.ndarray]) -> Expectations:
-    """One expectation step: forward and backward over all sequences."""
+def expect(model: HiddenMarkov, sequences: list[np.ndarray], begins: np.ndarray | None = None) -> Expectations:
+    """One expectation step: forward and backward over all sequences.
+
+    ``begins`` tells which sequences are the beginning of a text (all, if not given). The others continue one, so
+    their first state follows the states' general shares and says nothing about starts.
+    """
     found = Expectations.none(*model.emit.shape)
-    for _, steps in batches(sequences):
+    begins = np.ones(len(sequences), bool) if begins is None else begins
+    resting = model.resting()
+    for members, steps in batches(sequences):
         forward, scaled = [], []
+        begin = begins[members]
         for t, symbols in enumerate(steps):
-            before = forward[-1][: len(symbols)] @ model.move if t else np.tile(model.start, (len(symbols), 1))
+            before = forward[-1][: len(symbols)] @ model.move if t else np.where(begin[:, None], model.start, resting)
             emitted = model.emit[symbols]
             state = before * emitted
             scale = state.sum(axis=1, keepdims=True)
@@ -98,14 +113,16 @@ def expect(model: HiddenMarkov, sequences: list[np.ndarray]) -> Expectations:
                 found.move += model.move * (forward[t - 1][: len(after)].T @ after)
                 backward = earlier
             else:
-                found.start += shares.sum(axis=0)
+                found.start += shares[begin].sum(axis=0)
         symbols, shares = np.concatenate(steps), np.concatenate(forward)
         for k in range(len(model.start)):
             found.emit[:, k] += np.bincount(symbols, shares[:, k], len(model.emit))
     return found
 
 
-def first_model(sequences: list[np.ndarray], shares: np.ndarray, states: int, rounds: int = 15, seed: int = 0) -> HiddenMarkov:
+def first_model(
+    sequences: list[np.ndarray], begins: np.ndarray, shares: np.ndarray, states: int, rounds: int = 15, seed: int = 0
+) -> HiddenMarkov:
     """A model to start from, found on a few sequences. States begin lasting and slightly different."""
     random = np.random.default_rng(seed)
     emit = shares[:, None] * random.uniform(0.5, 1.5, (len(shares), states))
@@ -113,5 +130,5 @@ def first_model(sequences: list[np.ndarray], shares: np.ndarray, states: int, ro
     np.fill_diagonal(move, 0.95)
     model = HiddenMarkov(np.full(states, 1 / states), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
     for _ in range(rounds if sequences else 0):
-        model = expect(model, sequences).model(shares)
+        model = expect(model, sequences, begins).model(shares)
     return model
