@@ -264,22 +264,23 @@ def rare_places(encoded: DataFrame, model: HiddenMarkov) -> DataFrame:
 
 
 def rare_counts(places: DataFrame) -> DataFrame:
-    """Per text with rare words: ``rare``, a list of each place with its word's expected count per state, and sums.
+    """Per text with known rare words: ``rare``, their places with the word's expected count per state, and sums.
 
     A word's counts are added up where its places meet, so they take no further table or join. Common words are
-    not among them, which bounds how many places of one word there are.
+    not among them, which bounds how many places of one word there are. Counts stay in 255ths: whole numbers
+    compress well in the shuffle. Words unknown to the training texts are left out, as their counts are all 0.
     """
     word = Window.partitionBy("word")
-    per_state = [F.sum(F.shiftrightunsigned("states", 8 * k).bitwiseAND(F.lit(255))).over(word) / 255 for k in range(STATES)]
+    per_state = [F.sum(F.shiftrightunsigned("states", 8 * k).bitwiseAND(F.lit(255))).over(word) for k in range(STATES)]
     counted = places.select(
         "row",
         F.struct("place", F.array(*per_state).cast("array<float>").alias("counts")).alias("rare"),
         F.count_if(F.col("states") != 0).over(word).alias("n"),
     )
-    return counted.repartition("row").groupBy("row").agg(
+    return counted.where("n > 0").repartition("row").groupBy("row").agg(
         F.collect_list("rare").alias("rare"),
         F.sum(F.log10(F.col("n") + 0.5)).alias("rare_logs"),
-        F.count_if(F.col("n") > 0).alias("rare_known"),
+        F.count("*").alias("rare_known"),
     )
 
 
@@ -298,11 +299,10 @@ def _scored(encoded: DataFrame, vocabulary: Vocabulary, trained: Trained) -> Dat
     logs[RARE] = 0  # these words add their own counts later
 
     def likelihood(texts: list[np.ndarray], rare: pa.ListArray) -> np.ndarray:
-        lengths = rare.value_lengths().fill_null(0).to_numpy()
-        places = rare.flatten()
-        counts = np.empty((len(places), STATES))
-        at = np.repeat(np.cumsum(lengths) - lengths, lengths) + places.field("place").to_numpy()
-        counts[at] = places.field("counts").flatten().to_numpy().reshape(-1, STATES)
+        places, own = rare.flatten(), np.array([int((s == RARE).sum()) for s in texts])
+        counts = np.zeros((own.sum(), STATES))
+        at = np.repeat(np.cumsum(own) - own, rare.value_lengths().fill_null(0).to_numpy()) + places.field("place").to_numpy()
+        counts[at] = places.field("counts").flatten().to_numpy().reshape(-1, STATES) / 255
         return likelihoods(trained.model.with_symbols(rare_emissions(trained, vocabulary, counts)), _own_rare_symbols(texts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -349,6 +349,7 @@ def score_corpus(
     rare = rare_counts(rare_places(encoded, trained.before))
     scored = _scored(encoded.drop("rare").join(rare, "row", "left"), vocabulary, trained)
     rare_known = F.coalesce("rare_known", F.lit(0))
+    rare_logs = F.coalesce("rare_logs", F.lit(0.0)) + (F.col("n_rare") - rare_known) * F.log10(F.lit(0.5))
     end_known = F.lit(int(vocabulary.texts > 0))
     return scored.select(
         "doc_id",
@@ -356,8 +357,6 @@ def score_corpus(
         "n_tokens",
         (F.col("n_tokens") - 1 - F.col("n_rare") + rare_known + end_known).alias("n_known"),
         F.lit(vocabulary.train_tokens).cast("long").alias("train_tokens"),
-        (
-            F.col("common_logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * F.lit(vocabulary.base_constant())
-        ).alias("base_score"),
+        (F.col("common_logs") + rare_logs - F.col("n_tokens") * F.lit(vocabulary.base_constant())).alias("base_score"),
         "score",
     )
