@@ -77,6 +77,23 @@ def test_a_full_bloom_filter_loses_nothing(spark):
     assert found.where("kept").count() == 2900 and found.count() == 3000
 
 
+def test_dropped_ids_go_and_all_other_rows_stay(spark):
+    docs = spark.range(5000).selectExpr("if(id = 9, null, cast(id as int)) as doc_id", "id as n", "'x' as bitmap", "1 as block")
+    dropped = docs.where("n % 3 = 0").selectExpr("cast(doc_id as long) as doc_id")
+    left = exact_dedup.without(docs, dropped)
+    assert left.columns == docs.columns
+    assert sorted(r.n for r in left.collect()) == [n for n in range(5000) if n % 3 or n == 9]
+    assert exact_dedup.without(docs, dropped.limit(0)).count() == 5000
+
+
+def test_unique_keys_miss_the_filter(spark):
+    keys = spark.range(40000).selectExpr("id % 39000 as key").repartition(7)
+    bloom, blocks = exact_dedup.bloom_filter(keys, min_keys=2)
+    found = keys.join(bloom, exact_dedup.may_hold(bloom, blocks, keys["key"]), "left_semi")
+    assert found.where("key < 1000").count() == 2000
+    assert found.count() < 2000 + 0.03 * 38000
+
+
 def plain_print(text):
     words = re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []

@@ -184,11 +184,12 @@ def near_duplicates(
     """
     found = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     distinct = stored(found.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "fingerprints_distinct")
-    roots = components(close_links(distinct.select("bits"), max_bits)).withColumnRenamed("node", "bits")
-    rooted = distinct.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
-    rooted = stored(rooted, "fingerprints_rooted")
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = rooted.join(smallest, "root").select("bits", "component_id")
+    linked = distinct.join(components(close_links(distinct.select("bits"), max_bits)).withColumnRenamed("node", "bits"), "bits")
+    linked = stored(linked, "fingerprints_linked")
+    # One row per group of linked fingerprints: sent to its members, if few, so that no group gathers in one task.
+    smallest = stored(linked.groupBy("root").agg(F.min("first_id").alias("component_id")), "components")
+    members = linked.join(smallest, "root").select("bits", "component_id")
+    labels = distinct.join(members, "bits", "left").select("bits", F.coalesce("component_id", "first_id").alias("component_id"))
     digits = F.lpad(F.lower(F.hex("bits")), 16, "0")
     return found.join(labels, "bits").select("doc_id", digits.alias("fingerprint"), "component_id")
 
