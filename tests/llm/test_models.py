@@ -232,6 +232,22 @@ def test_templates_of_a_section_go(spark):
     assert {r.page_id: r.text for r in html_extraction.extract(pages).collect()} == {k: f"Text {k}" for k in range(72)}
 
 
+def test_boxes_inside_articles_go_if_they_recur_under_different_titles(spark):
+    def page(k, title, box):
+        text = f"<p>The same first words.</p><div class='x'>{box}</div><p>And then a text about {title}.</p>"
+        return k, f"http://a.example/{k}", f"<body><article><h1>{title}</h1>{text}</article></body>"
+
+    # Made up for the test: a box that the site repeats, and copies of one article with a part of its own.
+    rows = [page(k, f"Title {k}", "Read our letter") for k in range(12)] + [page(k, "Copied", "Its own part") for k in range(12, 24)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text.split("\n\n") for r in html_extraction.extract(pages).collect()}
+    for k in range(12):
+        assert found[k] == [f"Title {k}", "The same first words.", f"And then a text about Title {k}."]
+    for k in range(12, 24):
+        assert found[k] == ["Copied", "The same first words.", "Its own part", "And then a text about Copied."]
+    assert html_extraction.extract(pages.limit(0)).count() == 0
+
+
 def test_page_texts_equal_the_article_markup(spark, data_dir):
     from html import unescape
 

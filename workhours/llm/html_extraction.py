@@ -3,8 +3,8 @@
 Pages of a site share menus, headers, footers and notices. The hash of every element's subtree is counted over
 the pages of its host, and over those in the same first folder, as sections of a site have templates of their own;
 subtrees that recur on many pages of either are template and are deleted. Menus and other parts
-around an article are compared by their shape, as their words may differ from page to page. Articles' own text
-stays even if many pages repeat it.
+around an article are compared by their shape, as their words may differ from page to page. Boxes inside articles are
+template if they recur under different titles; an article's paragraphs stay even if many pages repeat them.
 """
 
 from __future__ import annotations
@@ -45,15 +45,23 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [sorted(signatures(parse(html.as_py()))) for html in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["sites", "found"])
+        for batch in filter(len, batches):
+            outside, boxes, titles = zip(*(signatures(parse(html.as_py())) for html in batch.column(1)))
+            lists = [pa.array(map(sorted, found), pa.list_(pa.int64())) for found in (outside, boxes)]
+            columns = [batch.column(0), *lists, pa.array(titles, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["sites", "outside", "boxes", "title"])
 
     sites = F.array_compact(F.array("host", "folder")).alias("sites")
-    each = map_arrow(pages.select(sites, "html"), run, "sites array<string>, found array<long>")
+    each = map_arrow(pages.select(sites, "html"), run, "sites array<string>, outside array<long>, boxes array<long>, title long")
     # The page itself counts under a null signature, so that one pass gives the pages of a site as well.
-    each = each.select("sites", F.explode(F.array_append("found", F.lit(None).cast("long"))).alias("signature"))
-    counted = each.select(F.explode("sites").alias("site"), "signature").groupBy("site", "signature").agg(F.count("*").alias("n"))
+    outside = F.array_append("outside", F.lit(None).cast("long"))
+    listed = lambda found, title: F.transform(found, lambda s: F.struct(s.alias("signature"), title.alias("title")))
+    found = F.concat(listed(outside, F.lit(None).cast("long")), listed(F.col("boxes"), F.col("title")))
+    each = each.select("sites", F.explode(found).alias("found")).select(F.explode("sites").alias("site"), "found.*")
+    by_title = each.groupBy("site", "signature", "title").agg(F.count("*").alias("n"))
+    # Parts outside articles count once per page, boxes inside them once per title.
+    times = F.when(F.col("title").isNull(), F.col("n")).otherwise(1)
+    counted = by_title.groupBy("site", "signature").agg(F.sum(times).alias("n"))
     counted = stored(counted.where(F.col("n") >= min_pages), "signature_counts")
     sizes = counted.where("signature is null").select("site", F.col("n").alias("pages"))
     many = counted.where("signature is not null").join(sizes, "site").where(F.col("n") >= min_share * F.col("pages"))

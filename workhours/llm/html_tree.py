@@ -26,6 +26,8 @@ IMPLIED_ENDS = {
 }
 # Never part of a text.
 SILENT = {"head", "title", "script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "audio", "video"}
+# What sites put boxes of their own into articles with: a call to subscribe, a word about the author.
+BOXES = {"details", "div", "fieldset", "figure", "section", "table"}
 # Parts of a page around its article, by element, role, and words in class names and ids.
 AROUND = {"nav", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu"}
 AROUND_ROLES = {"navigation", "contentinfo", "complementary", "search", "banner", "dialog", "alert", "form"}
@@ -161,21 +163,37 @@ def _elements(root: Element, inside_main: bool = False) -> Iterator[tuple[Elemen
                 waiting.append((part, inside or element.is_main))
 
 
-def is_kept_prose(element: Element, inside_main: bool) -> bool:
-    """Whether an element is text of the article, which stays even if many pages repeat it.
+def is_prose(element: Element, inside_main: bool) -> bool:
+    """Whether an element is text of the article: what the main element holds, unless most of it is links.
 
-    That is what the main element holds, unless most of it is links. Elements around the main one stay too.
+    Elements around the main one count as well.
     """
     return element.has_main or (inside_main and not element.around and 2 * element.linked < element.chars)
 
 
-def signatures(root: Element) -> set[int]:
-    """The signatures of all subtrees that would be deleted if many pages of the site repeated them."""
-    return {
+def is_template(element: Element, inside_main: bool, templates: set[int]) -> bool:
+    """Whether an element recurs on the site and may go: paragraphs of an article stay, boxes inside it don't."""
+    is_box = element.tag in BOXES and not element.has_main
+    return element.signature in templates and (is_box or not is_prose(element, inside_main))
+
+
+def signatures(root: Element) -> tuple[set[int], set[int], int]:
+    """The signatures of a page's subtrees that are template if they recur, and what tells its article from others.
+
+    The first set is of parts outside the article's text, which are template if many pages have them. The second is of
+    boxes in that text, each less than half of it. Copies of an article share these too, so they are template only
+    if they recur under many titles. The last value stands for the title, or for the whole article if it has none.
+    """
+    elements = list(_elements(root))
+    outside = {e.signature for e, inside in elements if e.chars and e.tag not in ("html", "body") and not is_prose(e, inside)}
+    main = max((e for e, _ in elements if e.is_main), key=lambda e: e.chars, default=root)
+    boxes = {
         e.signature
-        for e, inside in _elements(root)
-        if e.chars and e.tag not in ("html", "body") and not is_kept_prose(e, inside)
+        for e, inside in elements
+        if e.tag in BOXES and not e.has_main and is_prose(e, inside) and 0 < 2 * e.chars < main.chars
     }
+    title = next((e for e, _ in elements if e.tag == "h1"), main)
+    return outside, boxes - outside, title.exact
 
 
 def main_text(root: Element, templates: set[int]) -> str:
@@ -210,7 +228,7 @@ def main_text(root: Element, templates: set[int]) -> str:
             continue
         elif part.tag == "header" and not inside and not part.has_main:
             continue
-        elif part.signature in templates and not is_kept_prose(part, inside):
+        elif is_template(part, inside, templates):
             continue
         else:
             starts = part.is_main and (part.tag == "article" or scope == "main")
