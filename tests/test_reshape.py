@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from workhours.operators.reshape import pack_weeks, unpack_weeks
-from workhours.plans import diagnostics, models
+from workhours.plans import diagnostics, history, models
 
 SCHEMA = (
     "source_file string, landed_at timestamp_ntz, organization string, manager string, employee_id string, employee_name string,"
@@ -11,12 +11,16 @@ SCHEMA = (
 )
 
 
-def _staged(spark):
+def _exports(spark):
     """Two exports of one row, made up for the test: the second week's hours change."""
     row = lambda day, second: (
         f"u/pull-2026-02-0{day}/hours_full_year_2026.csv", datetime(2026, 2, day), "O:C1_X", "M", "E1", "N", "L4", "P-1", "T", "8", second, "16"
     )
-    return models.stg_timesheets(spark.createDataFrame([row(1, "8"), row(2, "7")], SCHEMA))
+    return spark.createDataFrame([row(1, "8"), row(2, "7")], SCHEMA)
+
+
+def _staged(spark):
+    return models.stg_timesheets(_exports(spark))
 
 
 def test_packed_cells_keep_their_text_and_week(spark):
@@ -41,3 +45,10 @@ def test_clean_entries_shuffle_wide_rows_only(spark):
     assert sorted(int(r["hours"]) for r in entries.collect()) == [7, 8]
     final = entries._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("Exchange ") == 1
+
+
+def test_replay_shuffles_wide_rows_only(spark):
+    projects = spark.createDataFrame([("1", "One")], "project_code string, project_name string")
+    tasks = spark.createDataFrame([("T", "Capex")], "task_code string, cpx_opx string")
+    scores = history.replay_pulls_scores(_exports(spark), projects, tasks)
+    assert scores._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(employee_id") == 1
