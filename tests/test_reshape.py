@@ -2,7 +2,9 @@
 
 from datetime import datetime
 
-from workhours.operators.reshape import pack_weeks, unpack_weeks
+from pyspark.sql import functions as F
+
+from workhours.operators.reshape import drop_superseded, pack_weeks, unpack_weeks
 from workhours.plans import diagnostics, history, models
 
 SCHEMA = (
@@ -52,3 +54,19 @@ def test_replay_shuffles_wide_rows_only(spark):
     tasks = spark.createDataFrame([("T", "Capex")], "task_code string, cpx_opx string")
     scores = history.replay_pulls_scores(_exports(spark), projects, tasks)
     assert scores._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(employee_id") == 1
+
+
+def test_cells_that_a_later_row_fills_are_dropped(spark):
+    """Wide rows made up for the test; those of one moment don't replace each other, nor do those of another key."""
+    weeks = [f"w{i}" for i in range(70)]
+    wide = lambda key, day, cells: (key, day and datetime(2026, 2, day), *[cells.get(i) for i in range(70)])
+    rows = [wide("a", 1, {0: "1", 1: "2", 69: "3"}), wide("a", 2, {0: "4"}), wide("a", 2, {0: "5"}), wide("a", None, {0: "6", 2: "7"}), wide("b", 1, {0: "8"}), wide(None, 1, {0: "9"})]
+    df = spark.createDataFrame(rows, "key string, landed timestamp_ntz, " + ", ".join(f"{w} string" for w in weeks))
+    left = drop_superseded(df.select("key", "landed", pack_weeks(weeks).alias("cells")), "cells", [F.col("key")], F.col("landed"))
+    cells = unpack_weeks(left, "cells", weeks, "week", "cell").select("key", "week", "cell").collect()
+    assert {tuple(r) for r in cells} == {("a", "w1", "2"), ("a", "w69", "3"), ("a", "w0", "4"), ("a", "w0", "5"), ("a", "w2", "7"), ("b", "w0", "8"), (None, "w0", "9")}
+
+
+def test_clean_entries_unpivot_only_the_latest_cells(spark):
+    assert models.entry_candidates(_staged(spark), by_employee=True).count() == 4
+    assert models.entry_candidates(_staged(spark), latest_of=[]).count() == 2
