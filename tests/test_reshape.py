@@ -70,3 +70,9 @@ def test_cells_that_a_later_row_fills_are_dropped(spark):
 def test_clean_entries_unpivot_only_the_latest_cells(spark):
     assert models.entry_candidates(_staged(spark), by_employee=True).count() == 4
     assert models.entry_candidates(_staged(spark), latest_of=[]).count() == 2
+
+
+def test_snapshot_differences_shuffle_no_single_cells(spark):
+    counts = diagnostics.snapshot_diff_counts(_exports(spark))
+    assert [tuple(r)[2:] for r in counts.collect()] == [(0, 0, 1, 1)]
+    assert "Expand" not in counts._jdf.queryExecution().optimizedPlan().toString()

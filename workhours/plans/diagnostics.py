@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from workhours import functions as fx
 from workhours.operators.joins import bounded_broadcast
+from workhours.operators.reshape import deal_out, pack_weeks
 from workhours.schemas import ENTRY_KEY, EXPECTED_FIXED_HEADERS, week_columns
 
 
@@ -301,10 +302,10 @@ def snapshot_diff_counts(export_rows: DataFrame) -> DataFrame:
     """Cells added, removed, changed and unchanged between consecutive full exports of a unit.
 
     A cell is keyed by (employee, project, task, week column) and its value is
-    the set of texts its file carries for that key. Each pull is compared with
-    the unit's previous pull by a full outer join on the key.
+    the set of texts its file carries for that key. Wide rows are dealt out by
+    employee once; each stands beside the rows of the same project and task in
+    the unit's next pull, and their cells are compared as lists.
     """
-    weeks = week_columns(export_rows.columns)
     full = export_rows.filter(
         (fx.category_token("source_file") == "full")
         & ~F.coalesce(F.col("org_level_4_name") == "Grand Total", F.lit(False))
@@ -315,46 +316,38 @@ def snapshot_diff_counts(export_rows: DataFrame) -> DataFrame:
         "employee_id",
         "project_number",
         "task_number",
-        *weeks,
+        pack_weeks(week_columns(export_rows.columns)).alias("cells"),
     )
-    key = ["employee_id", "project_number", "task_number", "week_label"]
-    cells = (
-        full.unpivot(["unit", "pull_date", "employee_id", "project_number", "task_number"], weeks, "week_label", "cell")
-        .filter(F.col("cell").isNotNull())
-        .groupBy("unit", "pull_date", *key)
-        .agg(F.array_sort(F.collect_set("cell")).alias("texts"))
-    )
-    pulls = full.select("unit", "pull_date").distinct()
     order = Window.partitionBy("unit").orderBy("pull_date")
-    pairs = pulls.withColumn("prev_pull", F.lag("pull_date").over(order)).filter(F.col("prev_pull").isNotNull())
-    cur = cells.join(pairs.select("unit", "pull_date"), on=["unit", "pull_date"], how="inner")
-    prev = cells.join(
-        pairs.select("unit", F.col("pull_date").alias("next_pull"), F.col("prev_pull").alias("pull_date")),
-        on=["unit", "pull_date"],
-        how="inner",
-    ).select(
-        F.col("unit").alias("p_unit"),
-        F.col("next_pull").alias("p_pull_date"),
-        *[F.col(k).alias(f"p_{k}") for k in key],
-        F.col("texts").alias("old_texts"),
-    )
-    cond = [F.col("unit") == F.col("p_unit"), F.col("pull_date") == F.col("p_pull_date")] + [
-        F.col(k).eqNullSafe(F.col(f"p_{k}")) for k in key
-    ]
-    j = cur.join(prev, on=cond, how="full_outer").select(
-        F.coalesce(F.col("unit"), F.col("p_unit")).alias("unit"),
-        F.coalesce(F.col("pull_date"), F.col("p_pull_date")).alias("pull_date"),
-        F.col("texts"),
-        F.col("old_texts"),
-    )
-    counts = j.groupBy("unit", "pull_date").agg(
-        F.count_if(F.col("old_texts").isNull()).alias("added"),
-        F.count_if(F.col("texts").isNull()).alias("removed"),
-        F.count_if(F.col("texts").isNotNull() & F.col("old_texts").isNotNull() & (F.col("texts") != F.col("old_texts"))).alias("changed"),
-        F.count_if(F.col("texts") == F.col("old_texts")).alias("unchanged"),
+    pulls = full.select("unit", "pull_date").distinct().select(
+        "*", F.lag("pull_date").over(order).alias("prev_pull"), F.lead("pull_date").over(order).alias("next_pull")
+    )
+    rows = deal_out(full, "employee_id", rows=export_rows.count()).join(bounded_broadcast(pulls), on=["unit", "pull_date"])
+    none = F.lit(None).cast("array<string>")
+    as_new = F.struct(F.when(F.col("prev_pull").isNotNull(), F.col("pull_date")).alias("at"), F.col("cells").alias("new"), none.alias("old"))
+    as_old = F.struct(F.col("next_pull").alias("at"), none.alias("new"), F.col("cells").alias("old"))
+    key = ["unit", "employee_id", "project_number", "task_number"]
+    sides = rows.select(*key, F.inline(F.array(as_new, as_old))).where(F.col("at").isNotNull())
+    pairs = sides.groupBy(*key, "at").agg(*[F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("new", "old")])
+    weeks = lambda cells: F.array_distinct(F.transform(cells, lambda c: F.left(c, F.lit(1))))
+    differing = weeks(F.concat(F.array_except("new", "old"), F.array_except("old", "new")))
+    compared = pairs.select("unit", "at", weeks("new").alias("new"), weeks("old").alias("old"), differing.alias("differing")).select(
+        "unit",
+        "at",
+        F.size(F.array_except("new", "old")).alias("added"),
+        F.size(F.array_except("old", "new")).alias("removed"),
+        F.size(F.array_intersect("new", "old")).alias("in_both"),
+        F.size(F.array_intersect(F.array_intersect("new", "old"), "differing")).alias("changed"),
+    )
+    counts = compared.groupBy("unit", F.col("at").alias("pull_date")).agg(
+        F.sum("added").alias("added"),
+        F.sum("removed").alias("removed"),
+        F.sum("changed").alias("changed"),
+        F.sum(F.col("in_both") - F.col("changed")).alias("unchanged"),
     )
     return (
-        pairs.select("unit", "pull_date")
+        pulls.where(F.col("prev_pull").isNotNull())
+        .select("unit", "pull_date")
         .join(counts, on=["unit", "pull_date"], how="left")
         .select(
             "unit",
