@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from workhours.operators.reshape import drop_superseded, pack_weeks, unpack_weeks
-from workhours.plans import diagnostics, history, models
+from workhours.plans import diagnostics, history, models, month_close
 
 SCHEMA = (
     "source_file string, landed_at timestamp_ntz, organization string, manager string, employee_id string, employee_name string,"
@@ -76,3 +76,10 @@ def test_snapshot_differences_shuffle_no_single_cells(spark):
     counts = diagnostics.snapshot_diff_counts(_exports(spark))
     assert [tuple(r)[2:] for r in counts.collect()] == [(0, 0, 1, 1)]
     assert "Expand" not in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_capex_movements_shuffle_wide_rows_only(spark):
+    projects = spark.createDataFrame([("1", "One")], "project_code string, project_name string")
+    tasks = spark.createDataFrame([("T", "Capex")], "task_code string, cpx_opx string")
+    moved = month_close.capex_movements(_exports(spark), projects, tasks)
+    assert moved._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(employee_id") == 1
