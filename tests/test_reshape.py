@@ -1,7 +1,9 @@
 """Wide rows are dealt out by employee once, before they become one row per cell."""
 
 from datetime import datetime
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workhours.operators.reshape import drop_superseded, pack_weeks, unpack_weeks
@@ -83,3 +85,13 @@ def test_capex_movements_shuffle_wide_rows_only(spark):
     tasks = spark.createDataFrame([("T", "Capex")], "task_code string, cpx_opx string")
     moved = month_close.capex_movements(_exports(spark), projects, tasks)
     assert moved._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(employee_id") == 1
+
+
+def test_repeated_lines_are_found_with_one_narrow_shuffle(spark):
+    """Lines made up for the test: one twice, and two that differ only in where a value ends or is null."""
+    line = _exports(spark).limit(1)
+    others = [line.withColumns({"manager": F.lit(m), "employee_name": F.lit(n)}) for m, n in (("a", "bc"), ("ab", "c"), ("", None), (None, ""))]
+    repeated = diagnostics.duplicate_export_lines(reduce(DataFrame.unionByName, [line, line, *others]))
+    assert [tuple(r) for r in repeated.collect()] == [("u/pull-2026-02-01/hours_full_year_2026.csv", "E1", "P-1", "T", 2)]
+    plan = diagnostics.duplicate_export_lines(_exports(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Join" not in plan

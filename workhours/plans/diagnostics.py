@@ -177,18 +177,18 @@ def export_total_reconciliation(export_rows: DataFrame) -> DataFrame:
 def duplicate_export_lines(export_rows: DataFrame) -> DataFrame:
     """Groups of identical landed rows (nulls equal) with two or more copies.
 
-    Rows are first grouped by (file, hash of all columns), which shuffles only
-    two narrow columns; only rows of hash groups with several members are then
-    grouped on all their columns, which removes any hash collision.
+    Each row is shuffled once, as the columns reported and a digest of all its columns instead of the columns
+    themselves. The digest is the SHA-256 of the row as JSON, which keeps nulls and the ends of values apart, with a
+    second hash over the values' bytes.
     """
     cols = export_rows.columns
-    hashed = export_rows.withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
-    suspects = (
-        hashed.groupBy("source_file", "_h").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).drop("n")
-    )
-    again = hashed.join(suspects, on=["source_file", "_h"], how="left_semi")
-    groups = again.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
-    return groups.select("source_file", "employee_id", "project_number", "task_number", "copies")
+    digest = [
+        F.unhex(F.sha2(F.to_json(F.array(*[F.col(c).cast("string") for c in cols])), 256)).alias("_digest"),
+        F.xxhash64(*cols).alias("_hash"),
+    ]
+    shown = ["source_file", "employee_id", "project_number", "task_number"]
+    groups = export_rows.select(*shown, *digest).groupBy(*shown, "_digest", "_hash").agg(F.count(F.lit(1)).alias("copies"))
+    return groups.where("copies > 1").select(*shown, "copies")
 
 
 def submission_status_by_pull(candidates: DataFrame) -> DataFrame:
