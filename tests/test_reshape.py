@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workhours.operators.reshape import drop_superseded, pack_weeks, unpack_weeks
+from workhours.operators.reshape import UNSORTED_PARTS, deal_out, drop_superseded, pack_weeks, unpack_weeks
 from workhours.plans import diagnostics, history, models, month_close
 
 SCHEMA = (
@@ -35,6 +35,18 @@ def test_packed_cells_keep_their_text_and_week(spark):
     assert sorted(map(tuple, long.collect())) == sorted((1, w, t) for w, t in zip(weeks, texts) if t is not None)
 
 
+def test_a_high_default_does_not_make_tasks_sort_what_they_deal_out(spark):
+    """Beyond that many parts, each task sorts its rows before it writes them, and spills what doesn't fit in memory."""
+    default = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(UNSORTED_PARTS + 40))
+    try:
+        parts = lambda rows, most: deal_out(spark.range(9), "id", rows=rows, most=most).rdd.getNumPartitions()
+        assert parts(9, 100) == UNSORTED_PARTS
+        assert parts(100_000, 100) == 1000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", default)
+
+
 def test_revisions_shuffle_wide_rows_only(spark):
     revisions = diagnostics.cell_revisions(models.entry_candidates(_staged(spark), by_employee=True))
     assert [(str(r["week_date"]), int(r["old_hours"]), int(r["new_hours"])) for r in revisions.collect()] == [("2026-01-12", 8, 7)]
