@@ -9,6 +9,7 @@ import pytest
 from support import assert_same_rows, spark_rows
 
 from workhours.plans import models, pipeline, publication
+from workhours.session import checkpoint_root, local_path
 from workhours.sinks import warehouse
 from workhours.sinks.keyed import PART, KeyedTable
 from workhours.sinks.published import sink_parquet
@@ -41,6 +42,18 @@ def test_control_totals(spark, scratch):
     assert got == {"clean_timesheet": (28, "2026-01-05", "2026-01-12", 550), "lookup": (3, "None", "None", None)}
 
 
+def test_stored_editions_are_published_without_another_copy(spark, scratch):
+    copies = os.path.join(local_path(checkpoint_root(spark)), "edition")
+    count = lambda: len(os.listdir(copies)) if os.path.exists(copies) else 0
+    stored, before = warehouse.scratch_table(spark.range(5), "numbers"), count()
+    for _ in range(2):
+        totals = publication.publish({"numbers": stored}, f"{scratch}/out", stored=True)
+    assert [(r.model, r.rows) for r in totals.collect()] == [("numbers", 5)]
+    assert count() == before
+    publication.publish({"numbers": spark.range(5)}, f"{scratch}/out")
+    assert count() == before + 1
+
+
 def _files(table, part):
     folder = f"{table.place}/{PART}={part}"
     return {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder)}

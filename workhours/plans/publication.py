@@ -22,7 +22,10 @@ def control_totals(name: str, published: DataFrame) -> DataFrame:
     ).select(F.lit(name).alias("model"), "*")
 
 
-def publish(editions: dict[str, DataFrame], root: str) -> DataFrame:
-    """Put each model at its fixed place ``<root>/<model>`` and return the totals of the files now lying there."""
-    published = {name: sink_parquet(df, f"{root.rstrip('/')}/{name}") for name, df in editions.items()}
+def publish(editions: dict[str, DataFrame], root: str, stored: bool = False) -> DataFrame:
+    """Put each model at its fixed place ``<root>/<model>`` and return the totals of the files now lying there.
+
+    ``stored`` says that all editions are tables read back from files outside ``root`` (see :func:`sink_parquet`).
+    """
+    published = {name: sink_parquet(df, f"{root.rstrip('/')}/{name}", stored) for name, df in editions.items()}
     return reduce(DataFrame.unionByName, [control_totals(name, df) for name, df in published.items()])

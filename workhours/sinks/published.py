@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from workhours.sinks.warehouse import scratch_table
 
 
-def sink_parquet(df: DataFrame, place: str) -> DataFrame:
+def sink_parquet(df: DataFrame, place: str, stored: bool = False) -> DataFrame:
     """Replace the edition at ``place`` by ``df``, whatever that edition's size and columns, and return what lies there.
 
     The new edition is worked out and stored beside it first, so a failure there leaves the old edition alone, and
-    ``df`` may read from ``place``. A place that holds anything but Parquet files is refused.
+    ``df`` may read from ``place``. That copy is left out if ``df`` is ``stored``: a table read back from files elsewhere,
+    with nothing left to work out. A place that holds anything but Parquet files is refused.
     """
     spark = df.sparkSession
-    edition = scratch_table(df, "edition")
+    edition = df if stored else scratch_table(df, "edition")
     _refuse_other_files(df, place)
     edition.write.mode("overwrite").parquet(place)
     return spark.read.parquet(place)
